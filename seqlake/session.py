@@ -53,3 +53,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared root for one job run."""
     return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and read it back, cutting its lineage.
+
+    Used by iterative jobs: each round starts from saved data, so plans stay small and a lost
+    executor only repeats the current round.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
