@@ -1,6 +1,8 @@
 """The catalogue: current specs, release resolution, file-name expansion and paths.
 
-Each collection declares how its newest release is found (its *layout*):
+A collection is identified by (source, name, secondary_id); ``secondary_id`` is the species
+of a genome and ``''`` for databases (NULL is read as ``''`` so key joins match). Each
+collection declares how its newest release is found (its *layout*):
 
 * ``build``: the listed directory with the highest version number (or a pinned id);
 * ``release`` / ``versioned``: the newest release directory above a version floor that holds a
@@ -24,19 +26,33 @@ from seqlake.session import ensure_checkpoint_dir, read_table
 from seqlake.sources.control import read_alias_volumes, read_manifests
 from seqlake.sources.listing import scan_listing
 
-SPEC_KEY = ["source", "name"]
+SPEC_KEY = ["source", "name", "secondary_id"]
+FILE_ROW_KEY = [*SPEC_KEY, "ordinal"]
 
 # Characters that end the literal prefix of a regular expression.
 REGEX_META = r"\\.^$|?*+()\[\]{}"
 
+# Names standing for a whole file name, and placeholders replaced inside names.
+WHOLE_NAME_PLACEHOLDERS = ["SNPFILE", "UNZIPPEDSNPFILE", "GENOME_FASTA_GZ", "GENOME_FASTA"]
+INNER_PLACEHOLDERS = ["PRIMARYID_PLACEHOLDER", "RELEASE_PLACEHOLDER"]
+
 
 def latest_collection_specs(collections: DataFrame) -> DataFrame:
-    """The newest declaration of each (source, name); ties go to the larger collection_id."""
-    cols = [c for c in collections.columns if c not in SPEC_KEY]
-    latest = collections.groupBy(*SPEC_KEY).agg(
-        F.max_by(F.struct(*cols), F.struct("declared_at", "collection_id")).alias("_spec")
+    """The newest declaration of each collection, with the number of declarations.
+
+    One row per (source, name, secondary_id); the row with the greatest ``declared_at``, ties
+    going to the greatest ``collection_id``. All spec fields of that row are kept.
+    """
+    keyed = collections.withColumn("secondary_id", F.coalesce(F.col("secondary_id"), F.lit("")))
+    cols = [c for c in keyed.columns if c not in SPEC_KEY]
+    latest = keyed.groupBy(*SPEC_KEY).agg(
+        F.max_by(F.struct(*cols), F.struct("declared_at", "collection_id")).alias("_spec"),
+        F.count("*").cast("bigint").alias("declarations"),
+    )
+    return latest.select(
+        F.col("_spec.collection_id").alias("collection_id"), *SPEC_KEY,
+        *[F.col(f"_spec.{c}").alias(c) for c in cols if c != "collection_id"], "declarations",
     )
-    return latest.select("_spec.collection_id", *SPEC_KEY, *[F.col(f"_spec.{c}") for c in cols if c != "collection_id"])
 
 
 def literal_prefix(regex: Column) -> Column:
@@ -50,36 +66,41 @@ def literal_prefix(regex: Column) -> Column:
 
 def _regex_candidates(specs: DataFrame, entries: DataFrame, parent: Column, regex: Column) -> DataFrame:
     """Pairs (spec, entry) where the entry sits in ``parent`` and its name matches ``regex``
-    at its start; returns spec columns plus entry columns prefixed ``e_`` and ``_group``."""
+    at its start; returns spec columns, entry columns prefixed ``e_`` and ``_group``."""
     s = specs.select("*", parent.alias("_parent"), regex.alias("_regex")).select(
         "*", literal_prefix(F.col("_regex")).alias("_prefix")
     ).select("*", F.length("_prefix").alias("_plen"))
-    lengths = s.select("source", "_parent", "_plen").distinct()
+    lengths = s.select(F.col("source").alias("_lsource"), F.col("_parent").alias("_lparent"), "_plen").distinct()
     e = entries.select(
         F.col("source").alias("_esource"),
         F.col("parent").alias("_eparent"),
         *[F.col(c).alias(f"e_{c}") for c in entries.columns],
     )
     keyed = e.join(
-        lengths,
-        (F.col("_esource") == lengths["source"]) & (F.col("_eparent") == lengths["_parent"]),
-    ).select(
-        *[c for c in e.columns], "_plen", F.substring("e_name", F.lit(1), F.col("_plen")).alias("_key")
-    )
+        lengths, (F.col("_esource") == F.col("_lsource")) & (F.col("_eparent") == F.col("_lparent"))
+    ).select(*e.columns, F.col("_plen").alias("_eplen"), F.substring("e_name", F.lit(1), F.col("_plen")).alias("_key"))
     pairs = s.join(
         keyed,
         (s["source"] == keyed["_esource"])
         & (s["_parent"] == keyed["_eparent"])
-        & (s["_plen"] == keyed["_plen"])
+        & (s["_plen"] == keyed["_eplen"])
         & (s["_prefix"] == keyed["_key"]),
-    ).drop(keyed["_plen"])
+    )
     matched = pairs.where(F.expr("e_name rlike concat('^(?:', _regex, ')')"))
     return matched.select(
-        *[c for c in matched.columns if not c.startswith("_e")],
+        *[c for c in matched.columns if not c.startswith("_e") and c != "_key"],
         F.expr("regexp_extract(e_name, concat('^(?:', _regex, ')'), 1)").alias("_group"),
     )
 
 
+def _best(cands: DataFrame, key: list[str], value: str, name: str) -> DataFrame:
+    """Per key: the highest ``value``, ties broken by the smallest ``name`` (one aggregation)."""
+    order = F.struct((-F.col(value)).alias("_neg"), F.col(name).alias("_n"))
+    return cands.groupBy(*key).agg(
+        F.min_by(F.struct(F.col(name).alias("n"), F.col(value).alias("v")), order).alias("_b")
+    ).select(*key, F.col("_b.n").alias("_best_name"), F.col("_b.v").alias("_best_value"))
+
+
 def latest_version(specs: DataFrame, entries: DataFrame) -> DataFrame:
     """Genome build per build-layout spec: pinned id, else the highest listed version."""
     build = specs.where(F.col("layout") == "build")
@@ -90,19 +111,14 @@ def latest_version(specs: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("version").isNotNull()
         & (F.col("excluded_version").isNull() | (F.col("version").cast("double") != F.col("excluded_version")))
     )
-    # highest version, ties broken by the smallest name
-    top = cands.groupBy(*SPEC_KEY).agg(F.max("version").alias("_max"))
-    best = cands.join(top, SPEC_KEY).where(F.col("version") == F.col("_max")).groupBy(*SPEC_KEY).agg(
-        F.min("e_name").alias("best_name"), F.max("version").alias("best_version")
-    )
-    out = build.select("collection_id", *SPEC_KEY, "pinned_id").join(best, SPEC_KEY, "left")
+    best = _best(cands, SPEC_KEY, "version", "e_name")
+    out = build.select(*SPEC_KEY, "pinned_id").join(best, SPEC_KEY, "left")
     pinned = F.col("pinned_id").isNotNull()
-    primary = F.when(pinned, F.col("pinned_id")).otherwise(F.col("best_name"))
+    primary = F.when(pinned, F.col("pinned_id")).otherwise(F.col("_best_name"))
     return out.select(
-        "collection_id",
         *SPEC_KEY,
         primary.alias("primary_id"),
-        F.when(pinned, F.lit(None)).otherwise(F.col("best_version")).cast("bigint").alias("version"),
+        F.when(pinned, F.lit(None)).otherwise(F.col("_best_value")).cast("bigint").alias("version"),
         F.when(primary.isNull(), F.lit("no listed build matches the version rule")).alias("error"),
     )
 
@@ -113,39 +129,29 @@ SNP_FILE_RULE = r"^snp([0-9]{3,}).txt.gz"
 def latest_snp_file(specs: DataFrame, entries: DataFrame, builds: DataFrame) -> DataFrame:
     """Newest variant table file of each chosen build declaring ``SNPFILE``."""
     declared = specs.where(F.col("layout") == "build").select(
-        "collection_id", *SPEC_KEY, "search_dir", F.explode("files").alias("f")
+        *SPEC_KEY, "search_dir", F.explode("files").alias("f")
     ).where(F.col("f.filename") == "SNPFILE")
     wanted = declared.join(
         builds.where(F.col("primary_id").isNotNull()).select(*SPEC_KEY, "primary_id"), SPEC_KEY
-    ).select(
-        "collection_id",
-        *SPEC_KEY,
-        "primary_id",
-        F.concat_ws("/", "search_dir", "primary_id", F.col("f.subdir")).alias("_dir"),
+    ).groupBy(*SPEC_KEY, "primary_id").agg(
+        F.min_by(F.concat_ws("/", "search_dir", "primary_id", F.col("f.subdir")), F.col("f.ordinal")).alias("_dir")
     )
     files = entries.where(~F.col("is_dir") & F.col("name").rlike(SNP_FILE_RULE)).select(
-        "source",
-        F.col("parent").alias("_dir"),
+        F.col("source").alias("_fsource"),
+        F.col("parent").alias("_fdir"),
         F.col("name").alias("_file"),
         F.regexp_extract("name", SNP_FILE_RULE, 1).cast("decimal(38,0)").alias("_v"),
     )
-    joined = wanted.join(files, ["source", "_dir"], "left")
-    best = joined.groupBy("collection_id", *SPEC_KEY, "primary_id").agg(
-        F.max("_v").alias("_max"),
-    )
-    chosen = joined.join(best, ["collection_id", *SPEC_KEY, "primary_id"]).where(
-        F.col("_v") == F.col("_max")
-    ).groupBy("collection_id", *SPEC_KEY, "primary_id").agg(F.min("_file").alias("snp_file"))
-    out = wanted.select("collection_id", *SPEC_KEY, "primary_id").distinct().join(
-        chosen, ["collection_id", *SPEC_KEY, "primary_id"], "left"
-    )
+    joined = wanted.join(files, (F.col("source") == F.col("_fsource")) & (F.col("_dir") == F.col("_fdir")))
+    best = _best(joined, [*SPEC_KEY, "primary_id"], "_v", "_file")
+    out = wanted.join(best, [*SPEC_KEY, "primary_id"], "left")
     return out.select(
-        "collection_id",
         *SPEC_KEY,
         "primary_id",
-        "snp_file",
-        F.regexp_replace("snp_file", r"\.gz$", "").alias("unzipped"),
-        F.when(F.col("snp_file").isNull(), F.lit("no listed variant table file")).alias("error"),
+        F.col("_best_name").alias("snp_file"),
+        F.regexp_replace("_best_name", r"\.gz$", "").alias("unzipped"),
+        F.col("_best_value").try_cast("bigint").alias("version"),
+        F.when(F.col("_best_name").isNull(), F.lit("no listed variant table file")).alias("error"),
     )
 
 
@@ -155,7 +161,7 @@ def latest_complete_release(specs: DataFrame, entries: DataFrame) -> DataFrame:
     dirs = entries.where(F.col("is_dir"))
     cands = _regex_candidates(rel, dirs, F.col("search_dir"), F.col("version_regex"))
     cands = cands.select(
-        "collection_id", *SPEC_KEY, "search_dir", "required_regex", "min_version", "min_inclusive",
+        *SPEC_KEY, "search_dir", "required_regex", "min_version", "min_inclusive",
         F.col("e_name").alias("cand"), F.col("_group").try_cast("double").alias("version"),
     ).where(F.col("version").isNotNull())
     floor_ok = F.col("min_version").isNull() | F.when(
@@ -163,26 +169,18 @@ def latest_complete_release(specs: DataFrame, entries: DataFrame) -> DataFrame:
     ).otherwise(F.col("version") > F.col("min_version"))
     cands = cands.where(floor_ok).select("*", F.concat_ws("/", "search_dir", "cand").alias("_child_parent"))
     children = entries.select(
-        F.col("source").alias("_csource"), F.col("parent").alias("_child_parent"), F.col("name").alias("_child")
+        F.col("source").alias("_csource"), F.col("parent").alias("_cparent"), F.col("name").alias("_child")
     )
     holding = cands.join(
-        children,
-        (cands["source"] == children["_csource"]) & (cands["_child_parent"] == children["_child_parent"]),
-    ).where(F.expr("_child rlike concat('^(?:', required_regex, ')$')")).select(
-        "collection_id", *SPEC_KEY, "cand", "version"
-    ).distinct()
-    top = holding.groupBy("collection_id", *SPEC_KEY).agg(F.max("version").alias("_max"))
-    chosen = holding.join(top, ["collection_id", *SPEC_KEY]).where(F.col("version") == F.col("_max")).groupBy(
-        "collection_id", *SPEC_KEY
-    ).agg(F.min("cand").alias("release"), F.max("version").alias("release_number"))
-    out = rel.select("collection_id", *SPEC_KEY, "layout").join(chosen, ["collection_id", *SPEC_KEY], "left")
+        children, (cands["source"] == children["_csource"]) & (cands["_child_parent"] == children["_cparent"])
+    ).where(F.expr("_child rlike concat('^(?:', required_regex, ')$')")).select(*SPEC_KEY, "cand", "version").distinct()
+    best = _best(holding, SPEC_KEY, "version", "cand")
+    out = rel.select(*SPEC_KEY).join(best, SPEC_KEY, "left")
     return out.select(
-        "collection_id",
         *SPEC_KEY,
-        "layout",
-        "release",
-        "release_number",
-        F.when(F.col("release").isNull(), F.lit("no complete release above the version floor")).alias("error"),
+        F.col("_best_name").alias("release"),
+        F.col("_best_value").alias("release_number"),
+        F.when(F.col("_best_name").isNull(), F.lit("no complete release above the version floor")).alias("error"),
     )
 
 
@@ -195,36 +193,31 @@ def resolve_assembly(specs: DataFrame, entries: DataFrame, releases: DataFrame)
     rel = specs.where(F.col("layout") == "release").join(
         releases.where(F.col("release").isNotNull()).select(*SPEC_KEY, "release"), SPEC_KEY
     )
-    files = rel.select("collection_id", *SPEC_KEY, "search_dir", "release", F.explode("files").alias("f"))
+    files = rel.select(*SPEC_KEY, "search_dir", "release", F.explode("files").alias("f"))
     kind = F.when(F.col("f.filename").contains("dna_sm.primary_assembly"), "primary_assembly").when(
         F.col("f.filename").contains("dna_sm.toplevel"), "toplevel"
     )
     dna = files.select("*", kind.alias("dna_kind")).where(F.col("dna_kind").isNotNull())
-    pick = dna.groupBy("collection_id", *SPEC_KEY, "search_dir", "release").agg(
+    pick = dna.groupBy(*SPEC_KEY, "search_dir", "release").agg(
         F.min_by(
             F.struct("dna_kind", F.col("f.filename").alias("template"), F.col("f.subdir").alias("subdir")),
             F.struct(F.when(F.col("dna_kind") == "primary_assembly", 0).otherwise(1), F.col("f.ordinal")),
         ).alias("d")
-    ).select("collection_id", *SPEC_KEY, "search_dir", "release", "d.*")
+    ).select(*SPEC_KEY, "search_dir", "release", "d.*")
     parts = F.split(F.col("template"), "PRIMARYID_PLACEHOLDER", 2)
     pattern = F.concat(F.lit("^"), _quote(F.get(parts, 0)), F.lit("(.+)"), _quote(F.get(parts, 1)), F.lit("$"))
     pick = pick.select(
-        "*", F.concat_ws("/", "search_dir", "release", "subdir").alias("_dir"), pattern.alias("_pattern")
+        "*", F.concat_ws("/", "search_dir", "release", F.when(F.col("subdir") != "", F.col("subdir"))).alias("_dir"),
+        pattern.alias("_pattern"),
     )
-    files_listed = entries.where(~F.col("is_dir")).select(
-        F.col("source").alias("_s"), F.col("parent").alias("_dir"), F.col("name").alias("_file")
+    listed = entries.where(~F.col("is_dir")).select(
+        F.col("source").alias("_s"), F.col("parent").alias("_ldir"), F.col("name").alias("_file")
     )
-    joined = pick.join(
-        files_listed, (pick["source"] == files_listed["_s"]) & (pick["_dir"] == files_listed["_dir"]), "left"
-    ).drop(files_listed["_dir"])
-    matched = joined.where(F.expr("_file rlike _pattern")).groupBy("collection_id", *SPEC_KEY).agg(
-        F.min("_file").alias("_first"), F.first("_pattern").alias("_pattern2")
-    )
-    out = pick.join(matched, ["collection_id", *SPEC_KEY], "left")
-    assembly = F.expr("regexp_extract(_first, _pattern, 1)")
-    assembly = F.when(F.col("_first").isNotNull(), assembly)
+    joined = pick.join(listed, (pick["source"] == listed["_s"]) & (pick["_dir"] == listed["_ldir"]))
+    matched = joined.where(F.expr("_file rlike _pattern")).groupBy(*SPEC_KEY).agg(F.min("_file").alias("_first"))
+    out = pick.join(matched, SPEC_KEY, "left")
+    assembly = F.when(F.col("_first").isNotNull(), F.expr("regexp_extract(_first, _pattern, 1)"))
     return out.select(
-        "collection_id",
         *SPEC_KEY,
         "release",
         assembly.alias("assembly"),
@@ -233,6 +226,17 @@ def resolve_assembly(specs: DataFrame, entries: DataFrame, releases: DataFrame)
     )
 
 
+def _alias_volumes(control_lines: DataFrame) -> DataFrame:
+    """Alias volumes keyed by (source, name): the alias file's first path part and its stem.
+    When a collection has several alias files, the smallest alias path is used."""
+    volumes = read_alias_volumes(control_lines).select(
+        F.split("alias", "/").getItem(0).alias("source"), F.col("collection").alias("name"),
+        "alias", "position", "archive", "digest",
+    )
+    first_alias = volumes.groupBy("source", "name").agg(F.min("alias").alias("alias"))
+    return volumes.join(first_alias, ["source", "name", "alias"])
+
+
 def resolve_releases(
     specs: DataFrame,
     entries: DataFrame,
@@ -243,20 +247,20 @@ def resolve_releases(
 ) -> DataFrame:
     """Primary id (and release directory) of every current spec, by its layout's rule.
 
-    ``builds``, ``releases`` and ``assemblies`` may be passed in when already computed.
+    ``builds``, ``releases`` and ``assemblies`` may be passed in when already computed. The
+    result keeps ``type`` and ``release_number`` for later steps.
     """
     builds = builds if builds is not None else latest_version(specs, entries)
     releases = releases if releases is not None else latest_complete_release(specs, entries)
     assemblies = assemblies if assemblies is not None else resolve_assembly(specs, entries, releases)
-    volumes = read_alias_volumes(control_lines).select(
-        F.split("alias", "/").getItem(0).alias("source"), F.col("collection").alias("name")
-    ).distinct().select(*SPEC_KEY, F.lit(True).alias("_has_alias"))
+    with_alias = _alias_volumes(control_lines).select("source", "name").distinct().select(
+        "source", "name", F.lit(True).alias("_has_alias"))
     out = (
-        specs.select("collection_id", *SPEC_KEY, "layout", "type")
+        specs.select(*SPEC_KEY, "layout", "type")
         .join(builds.select(*SPEC_KEY, F.col("primary_id").alias("_build"), F.col("error").alias("_build_err")), SPEC_KEY, "left")
         .join(releases.select(*SPEC_KEY, F.col("release").alias("_rel"), "release_number", F.col("error").alias("_rel_err")), SPEC_KEY, "left")
         .join(assemblies.select(*SPEC_KEY, F.col("assembly").alias("_asm"), F.col("error").alias("_asm_err")), SPEC_KEY, "left")
-        .join(volumes, SPEC_KEY, "left")
+        .join(with_alias, ["source", "name"], "left")
     )
     layout = F.col("layout")
     primary = (
@@ -275,29 +279,29 @@ def resolve_releases(
         .when(~layout.isin("build", "release", "versioned", "quarterly", "current"), F.lit("unknown layout"))
     )
     return out.select(
-        "collection_id",
         *SPEC_KEY,
         "layout",
-        "type",
         primary.alias("primary_id"),
         release.alias("release"),
-        F.when(layout.isin("release", "versioned"), F.col("release_number")).alias("release_number"),
         error.alias("error"),
+        "type",
+        F.when(layout.isin("release", "versioned"), F.col("release_number")).alias("release_number"),
     )
 
 
-PLACEHOLDERS = ["SNPFILE", "UNZIPPEDSNPFILE", "GENOME_FASTA_GZ", "GENOME_FASTA", "PRIMARYID_PLACEHOLDER", "RELEASE_PLACEHOLDER"]
-
-
 def expand_names(name: Column, resolved: dict[str, Column]) -> tuple[Column, Column]:
-    """(expanded name, error) for a declared name using resolved values (NULL if unknown)."""
+    """(expanded name, error) for a declared name using resolved values (NULL if unknown).
+
+    ``resolved`` holds columns ``snp_file``, ``unzipped``, ``primary_id``, ``assembly`` and
+    ``release_text``.
+    """
     whole = (
         F.when(name == "SNPFILE", resolved["snp_file"])
         .when(name == "UNZIPPEDSNPFILE", resolved["unzipped"])
         .when(name == "GENOME_FASTA_GZ", F.concat(resolved["primary_id"], F.lit(".fa.gz")))
         .when(name == "GENOME_FASTA", F.concat(resolved["primary_id"], F.lit(".fa")))
     )
-    is_whole = name.isin("SNPFILE", "UNZIPPEDSNPFILE", "GENOME_FASTA_GZ", "GENOME_FASTA")
+    is_whole = name.isin(*WHOLE_NAME_PLACEHOLDERS)
     has_asm = name.contains("PRIMARYID_PLACEHOLDER")
     has_rel = name.contains("RELEASE_PLACEHOLDER")
     sub = F.when(has_asm, F.replace(name, F.lit("PRIMARYID_PLACEHOLDER"), F.coalesce(resolved["assembly"], F.lit("")))).otherwise(name)
@@ -309,6 +313,20 @@ def expand_names(name: Column, resolved: dict[str, Column]) -> tuple[Column, Col
     return F.when(error.isNull(), expanded), error
 
 
+def resolved_values() -> dict[str, Column]:
+    """The columns ``expand_names`` reads, over a row of resolve_releases + latest_snp_file."""
+    return {
+        "snp_file": F.col("snp_file"),
+        "unzipped": F.col("unzipped"),
+        "primary_id": F.col("primary_id"),
+        "assembly": F.when(F.col("layout") == "release", F.col("primary_id")),
+        "release_text": F.col("release_number").cast("bigint").cast("string"),
+    }
+
+
+EXPANDED_COLUMNS = [*SPEC_KEY, "primary_id", "ordinal", "template", "filename", "subdir", "manifest", "checksum_type", "error"]
+
+
 def expand_templates(
     specs: DataFrame,
     entries: DataFrame,
@@ -318,29 +336,23 @@ def expand_templates(
 ) -> DataFrame:
     """One row per file of each resolved collection, with real names.
 
-    ``resolved`` (resolve_releases) and ``snp`` (latest_snp_file) may be passed in.
+    ``resolved`` (resolve_releases) and ``snp`` (latest_snp_file) may be passed in. Besides
+    the listed columns the rows keep layout, type, release and search_dir for path building.
     """
     if resolved is None:
         resolved = resolve_releases(specs, entries, control_lines)
-    resolved = resolved.where(F.col("error").isNull())
+    resolved = resolved.where(F.col("error").isNull()).drop("error")
     if snp is None:
         snp = latest_snp_file(specs, entries, latest_version(specs, entries))
     snp = snp.select(*SPEC_KEY, "snp_file", "unzipped")
     base = resolved.join(specs.select(*SPEC_KEY, "files", "search_dir"), SPEC_KEY).join(snp, SPEC_KEY, "left")
+    extra = ["layout", "type", "release", "search_dir"]
     declared = base.where(F.col("layout") != "quarterly").select(
-        "collection_id", *SPEC_KEY, "layout", "type", "primary_id", "release", "release_number", "search_dir",
-        "snp_file", "unzipped", F.explode("files").alias("f"),
+        *SPEC_KEY, *extra, "primary_id", "release_number", "snp_file", "unzipped", F.explode("files").alias("f"),
     )
-    values = {
-        "snp_file": F.col("snp_file"),
-        "unzipped": F.col("unzipped"),
-        "primary_id": F.col("primary_id"),
-        "assembly": F.when(F.col("layout") == "release", F.col("primary_id")),
-        "release_text": F.col("release_number").cast("bigint").cast("string"),
-    }
-    filename, error = expand_names(F.col("f.filename"), values)
+    filename, error = expand_names(F.col("f.filename"), resolved_values())
     expanded = declared.select(
-        "collection_id", *SPEC_KEY, "layout", "type", "primary_id", "release", "search_dir",
+        *SPEC_KEY, "primary_id",
         F.col("f.ordinal").alias("ordinal"),
         F.col("f.filename").alias("template"),
         filename.alias("filename"),
@@ -348,20 +360,14 @@ def expand_templates(
         F.col("f.manifest").alias("manifest"),
         F.col("f.checksum_type").alias("checksum_type"),
         error.alias("error"),
+        *extra,
     )
     quarterly = base.where(F.col("layout") == "quarterly")
     first_subdir = quarterly.select(
         *SPEC_KEY, F.array_min(F.transform("files", lambda f: F.struct(f["ordinal"], f["subdir"])))["subdir"].alias("_subdir")
     )
-    volumes = read_alias_volumes(control_lines).select(
-        F.split("alias", "/").getItem(0).alias("source"), F.col("collection").alias("name"),
-        "alias", "position", "archive", "digest",
-    )
-    # one alias file per collection: the smallest alias path
-    first_alias = volumes.groupBy(*SPEC_KEY).agg(F.min("alias").alias("alias"))
-    volumes = volumes.join(first_alias, [*SPEC_KEY, "alias"])
-    vol_rows = quarterly.join(first_subdir, SPEC_KEY).join(volumes, SPEC_KEY).select(
-        "collection_id", *SPEC_KEY, "layout", "type", "primary_id", "release", "search_dir",
+    vol_rows = quarterly.join(first_subdir, SPEC_KEY).join(_alias_volumes(control_lines), ["source", "name"]).select(
+        *SPEC_KEY, "primary_id",
         F.col("position").alias("ordinal"),
         F.col("archive").alias("template"),
         F.col("archive").alias("filename"),
@@ -369,62 +375,68 @@ def expand_templates(
         F.col("digest").alias("manifest"),
         F.lit("md5").alias("checksum_type"),
         F.lit(None).cast("string").alias("error"),
+        *extra,
     )
     return expanded.unionByName(vol_rows)
 
 
 def _join_path(*parts: Column) -> Column:
+    """Parts joined by '/', empty or NULL parts left out with their slash."""
     return F.concat_ws("/", *[F.when(p != "", p) for p in parts])
 
 
-def resolve_paths(expanded: DataFrame, local_files: DataFrame | None = None, as_of: Column | None = None) -> DataFrame:
+PATH_COLUMNS = [*SPEC_KEY, "ordinal", "filename", "remote_path", "manifest_path", "local_path"]
+
+
+def resolve_paths(expanded: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Remote path, manifest path and local path (relative to a local root) of each file.
 
-    Local paths start with the source. Build genomes sit under the species directory of the
-    local tree holding their build; quarterly collections get a ``YYYY-Q`` bucket for ``as_of``.
+    Remote: build S/P/D/F, release S/R/D/F, versioned S/R/F, quarterly D/F, current S/D/F.
+    Local: build <source>/<species>/P/F, release <source>/R/<species lower-cased>/F,
+    versioned <source>/P/F, quarterly <source>/<name>/<YYYY-Q of as_of>/F, current
+    <source>/<name>/F. Rows keep layout, type, primary_id, template, manifest, checksum_type.
     """
     as_of = as_of if as_of is not None else F.current_date()
     rows = expanded.where(F.col("error").isNull())
     layout = F.col("layout")
-    remote_dir = (
-        F.when(layout == "build", _join_path(F.col("search_dir"), F.col("primary_id"), F.col("subdir")))
-        .when(layout.isin("release", "versioned"), _join_path(F.col("search_dir"), F.col("release"), F.col("subdir")))
-        .when(layout == "quarterly", _join_path(F.col("subdir")))
-        .otherwise(_join_path(F.col("search_dir"), F.col("subdir")))
-    )
-    species_dir = F.lit(None).cast("string")
-    if local_files is not None:
-        parts = F.split("rel_path", "/")
-        dirs = local_files.where(F.size(parts) >= 4).select(
-            F.get(parts, 0).alias("source"), F.get(parts, 2).alias("primary_id"), F.get(parts, 1).alias("_species")
-        ).groupBy("source", "primary_id").agg(F.min("_species").alias("_species"))
-        rows = rows.join(dirs, ["source", "primary_id"], "left")
-        species_dir = F.col("_species")
-    build_species = F.coalesce(species_dir, F.concat(F.upper(F.substring("name", 1, 1)), F.substring("name", 2, 1 << 20)))
+    s, d, f, p, r = (F.col(c) for c in ("search_dir", "subdir", "filename", "primary_id", "release"))
+    remote = (
+        F.when(layout == "build", _join_path(s, p, d, f))
+        .when(layout == "release", _join_path(s, r, d, f))
+        .when(layout == "versioned", _join_path(s, r, f))
+        .when(layout == "quarterly", _join_path(d, f))
+        .otherwise(_join_path(s, d, f))
+    )
+    src, species, name = F.col("source"), F.col("secondary_id"), F.col("name")
     local = (
-        F.when(layout == "build", _join_path(F.col("source"), build_species, F.col("primary_id"), F.col("filename")))
-        .when(layout == "release", _join_path(F.col("source"), F.col("release"),
-                                              F.lower(F.substring_index("template", ".", 1)), F.col("filename")))
-        .when(layout == "quarterly", _join_path(F.col("source"), F.col("name"), quarter_label(as_of), F.col("filename")))
-        .otherwise(_join_path(F.col("source"), F.col("primary_id"), F.col("filename")))
+        F.when(layout == "build", _join_path(src, species, p, f))
+        .when(layout == "release", _join_path(src, r, F.lower(species), f))
+        .when(layout == "versioned", _join_path(src, p, f))
+        .when(layout == "quarterly", _join_path(src, name, quarter_label(as_of), f))
+        .otherwise(_join_path(src, name, f))
     )
-    return rows.select(
-        "collection_id", *SPEC_KEY, "layout", "type", "primary_id", "release", "ordinal", "template", "filename",
-        "subdir", "manifest", "checksum_type",
-        _join_path(remote_dir, F.col("filename")).alias("remote_path"),
-        F.when(F.col("manifest").isNotNull(), _join_path(remote_dir, F.col("manifest"))).alias("manifest_path"),
-        local.alias("local_path"),
+    with_remote = rows.select("*", remote.alias("remote_path"), local.alias("local_path"))
+    directory = F.regexp_replace(F.col("remote_path"), "/?[^/]*$", "")
+    manifest_path = F.when(F.col("manifest").isNotNull() & (F.col("manifest") != ""),
+                           _join_path(directory, F.col("manifest")))
+    return with_remote.select(
+        *SPEC_KEY, "ordinal", "filename", "remote_path", manifest_path.alias("manifest_path"), "local_path",
+        "layout", "type", "primary_id", "template", "manifest", "checksum_type",
     )
 
 
+MATCH_COLUMNS = [*SPEC_KEY, "ordinal", "filename", "manifest_path", "remote_checksum", "line_no", "error"]
+
+
 def match_checksums(paths: DataFrame, control_lines: DataFrame) -> DataFrame:
     """Published checksum of each file with a manifest: the first manifest line naming it.
 
     The join key is (manifest, base name of the listed name), so each file meets only the
-    lines that can name it, however long the manifest.
+    lines that can name it, however long the manifest. Rows keep local_path and checksum_type.
     """
     files = paths.where(F.col("manifest_path").isNotNull()).select(
-        "*", F.concat_ws("/", "source", "manifest_path").alias("_manifest"),
+        *SPEC_KEY, "ordinal", "filename", "manifest_path", "local_path", "checksum_type",
+        F.concat_ws("/", "source", "manifest_path").alias("_manifest"),
         F.substring_index("filename", "/", -1).alias("_base"),
     )
     lines = read_manifests(control_lines).where(F.col("name").isNotNull()).select(
@@ -434,20 +446,17 @@ def match_checksums(paths: DataFrame, control_lines: DataFrame) -> DataFrame:
         F.col("line_no").alias("_line_no"),
         F.col("checksum").alias("_checksum"),
     )
-    joined = files.join(lines, ["_manifest", "_base"], "left").where(
-        F.col("_name").isNull() | (F.col("_name") == F.col("filename")) | F.col("_name").endswith(F.concat(F.lit("/"), F.col("filename")))
+    naming = files.join(lines, ["_manifest", "_base"]).where(
+        (F.col("_name") == F.col("filename")) | F.col("_name").endswith(F.concat(F.lit("/"), F.col("filename")))
     )
-    key = ["source", "name", "ordinal", "filename"]
-    first = joined.where(F.col("_name").isNotNull()).groupBy(*key).agg(
-        F.min_by(F.struct("_checksum", "_line_no"), "_line_no").alias("_first")
-    )
-    out = files.join(first, key, "left")
+    first = naming.groupBy(*FILE_ROW_KEY).agg(F.min_by(F.struct("_checksum", "_line_no"), "_line_no").alias("_first"))
+    out = files.join(first, FILE_ROW_KEY, "left")
     return out.select(
-        "collection_id", *SPEC_KEY, "layout", "ordinal", "filename", "checksum_type", "remote_path", "manifest_path",
-        "local_path",
+        *SPEC_KEY, "ordinal", "filename", "manifest_path",
         F.col("_first._checksum").alias("remote_checksum"),
-        F.col("_first._line_no").alias("line_no"),
+        F.col("_first._line_no").cast("int").alias("line_no"),
         F.when(F.col("_first").isNull(), F.lit("manifest has no line naming the file")).alias("error"),
+        "local_path", "checksum_type",
     )
 
 
@@ -508,13 +517,21 @@ class CatalogueInputs:
 
     def paths(self, as_of: Column | None = None) -> DataFrame:
         if as_of is not None:
-            return resolve_paths(self.expanded(), self.local_files, as_of).checkpoint()
-        return self._saved("paths", lambda: resolve_paths(self.expanded(), self.local_files))
+            return resolve_paths(self.expanded(), as_of).checkpoint()
+        return self._saved("paths", lambda: resolve_paths(self.expanded()))
+
+    def checksums(self, as_of: Column | None = None) -> DataFrame:
+        if as_of is not None:
+            return match_checksums(self.paths(as_of), self.control_lines).checkpoint()
+        return self._saved("checksums", lambda: match_checksums(self.paths(), self.control_lines))
+
+
+SPEC_COLUMNS = ["collection_id", *SPEC_KEY, "layout", "type", "declared_at", "declarations"]
 
 
 def latest_specs_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Current spec of every collection in ``collections``."""
-    return latest_collection_specs(read_table(spark, folder, "collections"))
+    return latest_collection_specs(read_table(spark, folder, "collections")).select(*SPEC_COLUMNS)
 
 
 def latest_version_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -539,20 +556,19 @@ def assembly_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def releases_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Primary id of every collection."""
-    return CatalogueInputs(spark, folder).resolved
+    return CatalogueInputs(spark, folder).resolved.select(*SPEC_KEY, "layout", "primary_id", "release", "error")
 
 
 def expanded_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Real file names of every resolved collection."""
-    return CatalogueInputs(spark, folder).expanded()
+    return CatalogueInputs(spark, folder).expanded().select(*EXPANDED_COLUMNS)
 
 
 def paths_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Remote, manifest and local paths of every expanded file."""
-    return CatalogueInputs(spark, folder).paths()
+    return CatalogueInputs(spark, folder).paths().select(*PATH_COLUMNS)
 
 
 def checksums_matched_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Published checksum of every expanded file that has a manifest."""
-    c = CatalogueInputs(spark, folder)
-    return match_checksums(c.paths(), c.control_lines)
+    return CatalogueInputs(spark, folder).checksums().select(*MATCH_COLUMNS)

@@ -10,15 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlake.operators.catalogue import CatalogueInputs, match_checksums
+from seqlake.operators.catalogue import FILE_ROW_KEY, SPEC_KEY, CatalogueInputs
 from seqlake.session import new_run_dir, read_table
 from seqlake.sources.local_files import bsd_sum
 
-FILE_KEY = ["source", "primary_id", "type", "filename"]
-EVENT_COLUMNS = ["id", "filename", "primary_id", "source", "type", "status", "timestamp", "remote_timestring", "checksum", "addendum"]
+FILE_KEY = ["source", "primary_id", "secondary_id", "type", "filename"]
+COLLECTION_KEY = ["source", "primary_id", "secondary_id", "type"]
+EVENT_COLUMNS = [
+    "id", "filename", "primary_id", "secondary_id", "source", "type", "status", "timestamp",
+    "remote_timestring", "checksum", "addendum",
+]
 FAILED_STATUSES = ["download_fail", "remote_checksum_fail"]
 
 
+def keyed_events(events: DataFrame) -> DataFrame:
+    """Events with a NULL ``secondary_id`` read as ``''``."""
+    return events.withColumn("secondary_id", F.coalesce(F.col("secondary_id"), F.lit("")))
+
+
 def _newest(events: DataFrame, key: list[str]) -> DataFrame:
     other = [c for c in events.columns if c not in key]
     return events.groupBy(*key).agg(
@@ -27,14 +36,25 @@ def _newest(events: DataFrame, key: list[str]) -> DataFrame:
 
 
 def latest_file_state(events: DataFrame, status: str | None = "download_ended") -> DataFrame:
-    """The newest event (of ``status``, or of any status when None) of every file key."""
-    rows = events if status is None else events.where(F.col("status") == status)
-    return _newest(rows, FILE_KEY)
+    """The newest event (of ``status``, or of any status when None) of every file key.
+
+    Values of the chosen event are taken as they are; an empty one never falls back to an
+    older event. Output: key, id, status, timestamp, remote_timestring, checksum, addendum.
+    """
+    rows = keyed_events(events)
+    rows = rows if status is None else rows.where(F.col("status") == status)
+    return _newest(rows.select(*FILE_KEY, "id", "status", "timestamp", "remote_timestring", "checksum", "addendum"),
+                   FILE_KEY)
 
 
 def latest_collection_status(events: DataFrame) -> DataFrame:
-    """The newest event of every collection (source, primary_id, type)."""
-    return _newest(events, ["source", "primary_id", "type"])
+    """Newest event of every collection key, and its last ``download_complete`` time."""
+    rows = keyed_events(events)
+    newest = _newest(rows.select(*COLLECTION_KEY, "id", "status", "timestamp", "addendum"), COLLECTION_KEY)
+    complete = rows.where(F.col("status") == "download_complete").groupBy(*COLLECTION_KEY).agg(
+        F.max("timestamp").alias("last_complete"))
+    return newest.join(complete, COLLECTION_KEY, "left").select(
+        *COLLECTION_KEY, "status", "timestamp", "addendum", "last_complete")
 
 
 def compact_file_events(events: DataFrame) -> DataFrame:
@@ -45,72 +65,76 @@ def compact_file_events(events: DataFrame) -> DataFrame:
 
 
 def download_failure_report(events: DataFrame) -> DataFrame:
-    """Per file: failed downloads, the last failure, and whether a good download followed."""
+    """Per file with failures: how many of each kind, the last one, and whether a good
+    download (a ``download_ended`` event) came after it. Reads compacted events."""
+    rows = keyed_events(compact_file_events(events))
     failed = F.col("status").isin(*FAILED_STATUSES)
-    per_file = events.groupBy(*FILE_KEY).agg(
-        F.count(F.when(failed, 1)).alias("failures"),
-        F.max(F.when(failed, F.col("timestamp"))).alias("last_failed_at"),
-        F.max_by(F.when(failed, F.col("id")), F.when(failed, F.struct("timestamp", "id"))).alias("_last_fail_id"),
-        F.max_by(F.struct("timestamp", "id"), F.when(F.col("status") == "download_ended", F.struct("timestamp", "id"))).alias("_last_ok"),
+    per_file = rows.groupBy(*FILE_KEY).agg(
+        F.count(F.when(F.col("status") == "remote_checksum_fail", 1)).cast("bigint").alias("checksum_fails"),
+        F.count(F.when(F.col("status") == "download_fail", 1)).cast("bigint").alias("download_fails"),
+        F.max(F.when(failed, F.col("timestamp"))).alias("last_failure"),
+        F.max(F.when(F.col("status") == "download_ended", F.col("timestamp"))).alias("_last_ended"),
     )
-    last_ok = F.col("_last_ok")
-    recovered = F.when(F.col("failures") == 0, F.lit(None).cast("boolean")).otherwise(
-        last_ok.isNotNull() & (
-            (last_ok["timestamp"] > F.col("last_failed_at"))
-            | ((last_ok["timestamp"] == F.col("last_failed_at")) & (last_ok["id"] > F.col("_last_fail_id")))
-        )
+    return per_file.where(F.col("last_failure").isNotNull()).select(
+        *FILE_KEY, "checksum_fails", "download_fails", "last_failure",
+        F.coalesce(F.col("_last_ended") > F.col("last_failure"), F.lit(False)).alias("recovered"),
     )
-    return per_file.select(
-        *FILE_KEY, F.col("failures").cast("bigint").alias("failures"), "last_failed_at",
-        F.coalesce(recovered, F.lit(False)).alias("recovered_after_failure"),
-    ).where(F.col("failures") > 0)
 
 
 def unfinished_downloads(events: DataFrame) -> DataFrame:
-    """Files whose newest event is ``downloading``: a download that started and never ended."""
-    newest = latest_file_state(events, None)
-    return newest.where(F.col("status") == "downloading").select(
-        *FILE_KEY, F.col("timestamp").alias("started_at"), F.col("id").alias("event_id")
-    )
+    """Files whose newest event is ``downloading``: started, never finished. Reads compacted
+    events; ``last_ended`` is the newest ``download_ended`` time before the start."""
+    rows = keyed_events(compact_file_events(events))
+    newest = _newest(rows.select(*FILE_KEY, "id", "status", "timestamp"), FILE_KEY)
+    started = newest.where(F.col("status") == "downloading").select(*FILE_KEY, F.col("timestamp").alias("started"))
+    ended = rows.where(F.col("status") == "download_ended").select(*FILE_KEY, F.col("timestamp").alias("_ended"))
+    before = started.join(ended, FILE_KEY, "left").where(
+        F.col("_ended").isNull() | (F.col("_ended") < F.col("started"))
+    ).groupBy(*FILE_KEY, "started").agg(F.max("_ended").alias("last_ended"))
+    return before.select(*FILE_KEY, "started", "last_ended")
+
 
+def _directory(path: Column) -> Column:
+    return F.regexp_replace(path, "/?[^/]*$", "")
 
-def _parent(path: Column) -> Column:
-    return F.regexp_replace(path, "/[^/]*$", "")
+
+CHANGE_COLUMNS = [
+    *SPEC_KEY, "ordinal", "primary_id", "filename", "remote_timestring", "staged", "prev_timestring",
+    "prev_checksum", "remote_checksum", "action", "error",
+]
 
 
 def detect_changes(
     paths: DataFrame,
+    checksums: DataFrame,
     entries: DataFrame,
     local_files: DataFrame,
     events: DataFrame,
-    control_lines: DataFrame,
     force: bool = False,
 ) -> DataFrame:
-    """``download``, ``skip`` or ``touch`` for every expanded file.
+    """``download``, ``skip`` or ``touch`` for every file of ``resolve_paths``.
 
-    Rules, first match wins: forced or not staged -> download; previous time string non-empty
-    and equal to the remote one -> skip; previous checksum non-empty and equal to the published
-    one -> touch (log a new time); otherwise download. A file the listing does not show with a
-    time, or whose declared manifest does not name it, is an error.
+    A file the listing does not show with a time is an error (action NULL). Otherwise, first
+    rule that holds: forced or not staged -> download; previous time string non-empty and
+    equal to the remote one -> skip; previous checksum non-empty and equal to the published one
+    -> touch (log a new time); otherwise download. Rows keep remote_path, local_path, layout,
+    type and checksum_type for later steps.
     """
-    remote = entries.where(~F.col("is_dir")).select(
-        "source",
-        F.concat_ws("/", "parent", "name").alias("remote_path"),
-        F.col("remote_timestring").alias("remote_timestring"),
-        F.col("size").alias("remote_size"),
-    )
-    checks = match_checksums(paths, control_lines).select(
-        "source", "name", "ordinal", "filename", "remote_checksum", F.col("error").alias("_manifest_error")
+    remote = entries.select(
+        F.col("source"), F.col("parent").alias("_dir"), F.col("name").alias("filename"),
+        F.col("remote_timestring"),
     )
+    sums = checksums.select(*FILE_ROW_KEY, "remote_checksum")
     staged = local_files.where((F.col("root") == "staging") & ~F.col("is_dir")).select(
         F.col("rel_path").alias("local_path"), F.lit(True).alias("staged")
-    )
+    ).distinct()
     prev = latest_file_state(events, "download_ended").select(
         *FILE_KEY, F.col("remote_timestring").alias("prev_timestring"), F.col("checksum").alias("prev_checksum")
     )
     rows = (
-        paths.join(remote, ["source", "remote_path"], "left")
-        .join(checks, ["source", "name", "ordinal", "filename"], "left")
+        paths.select("*", _directory(F.col("remote_path")).alias("_dir"))
+        .join(remote, ["source", "_dir", "filename"], "left")
+        .join(sums, FILE_ROW_KEY, "left")
         .join(staged, "local_path", "left")
         .join(prev, FILE_KEY, "left")
     )
@@ -119,9 +143,7 @@ def detect_changes(
     def filled(c: str) -> Column:
         return F.col(c).isNotNull() & (F.col(c) != "")
 
-    error = F.when(F.col("remote_timestring").isNull(), F.lit("no remote time for the file")).otherwise(
-        F.col("_manifest_error")
-    )
+    error = F.when(F.col("remote_timestring").isNull(), F.lit("no remote time for the file"))
     action = (
         F.when(error.isNotNull(), F.lit(None).cast("string"))
         .when(F.lit(force) | ~is_staged, "download")
@@ -130,110 +152,110 @@ def detect_changes(
         .otherwise("download")
     )
     return rows.select(
-        "collection_id", "source", "name", "layout", "primary_id", "type", "ordinal", "filename", "checksum_type",
-        "remote_path", "manifest_path", "local_path", "remote_timestring", "remote_size", "remote_checksum",
-        "prev_timestring", "prev_checksum", is_staged.alias("staged"), action.alias("action"), error.alias("error"),
+        *SPEC_KEY, "ordinal", "primary_id", "filename", "remote_timestring", is_staged.alias("staged"),
+        "prev_timestring", "prev_checksum", "remote_checksum", action.alias("action"), error.alias("error"),
+        "remote_path", "local_path", "layout", "type", "checksum_type",
     )
 
 
+def local_checksums(local_files: DataFrame, root: str = "staging") -> DataFrame:
+    """MD5 and BSD sum of every file of one root, keyed by ``local_path``."""
+    content = F.coalesce("content", F.lit(b"").cast("binary"))
+    return local_files.where((F.col("root") == root) & ~F.col("is_dir")).select(
+        F.col("rel_path").alias("local_path"), F.md5(content).alias("_md5"), bsd_sum(content).alias("_sum"),
+    )
+
+
+VERIFY_COLUMNS = [*SPEC_KEY, "ordinal", "filename", "local_checksum", "remote_checksum", "status", "addendum",
+                  "modified", "checksum"]
+
+
 def verify_files(changes: DataFrame, local_files: DataFrame) -> DataFrame:
     """Status to log, and whether the file changed, for every fetched (downloaded) file.
 
-    The fetched bytes are those at the file's local staging path.
+    The fetched bytes are those at the file's local staging path. Rows keep the change columns.
     """
-    fetched = local_files.where((F.col("root") == "staging") & ~F.col("is_dir")).select(
-        F.col("rel_path").alias("local_path"),
-        F.md5(F.coalesce("content", F.lit(b"").cast("binary"))).alias("_md5"),
-        bsd_sum(F.coalesce("content", F.lit(b"").cast("binary"))).alias("_sum"),
-    )
-    rows = changes.where(F.col("action") == "download").join(fetched, "local_path")
+    rows = changes.where(F.col("action") == "download").join(local_checksums(local_files), "local_path")
     local = F.when(F.col("checksum_type") == "sum", F.col("_sum")).otherwise(F.col("_md5"))
+    rows = rows.select("*", local.alias("local_checksum"))
     has_remote = F.col("remote_checksum").isNotNull()
     equal_prev = F.col("local_checksum").eqNullSafe(F.col("prev_checksum"))
-    status = F.when(has_remote & (F.col("remote_checksum") != F.col("local_checksum")), "remote_checksum_fail").otherwise(
-        "download_ended"
-    )
+    verified = F.col("remote_checksum") == F.col("local_checksum")
+    status = F.when(has_remote & ~verified, "remote_checksum_fail").otherwise("download_ended")
     addendum = (
         F.when(~has_remote & equal_prev, "checksum_updated")
         .when(~has_remote, F.lit(None).cast("string"))
-        .when(F.col("remote_checksum") == F.col("local_checksum"), "remote_checksum_verified")
+        .when(verified, "remote_checksum_verified")
         .otherwise(F.format_string("local:%s, remote:%s", F.col("local_checksum"), F.col("remote_checksum")))
     )
-    modified = (
-        F.when(~has_remote, ~equal_prev)
-        .when(F.col("remote_checksum") == F.col("local_checksum"), F.lit(True))
-        .otherwise(F.lit(False))
-    )
-    out = rows.select("*", local.alias("local_checksum"))
-    return out.select(
-        *[c for c in changes.columns],
-        "local_checksum",
-        status.alias("status"),
-        addendum.alias("addendum"),
-        modified.alias("modified"),
+    modified = F.when(~has_remote, ~equal_prev).otherwise(verified)
+    return rows.select(
+        *SPEC_KEY, "ordinal", "filename", "local_checksum", "remote_checksum",
+        status.alias("status"), addendum.alias("addendum"), modified.alias("modified"),
         F.when(status == "download_ended", F.col("local_checksum")).alias("checksum"),
+        "primary_id", "type", "remote_timestring", "prev_checksum", "local_path",
     )
 
 
 def collection_outcomes(changes: DataFrame, verified: DataFrame) -> DataFrame:
-    """``download_complete`` or ``download_fail`` (with the first failed file) per collection."""
+    """``download_complete`` or ``download_fail`` (with the first failed file) per collection.
+
+    Rows keep primary_id and type, the collection event key.
+    """
     failed_verify = verified.where(F.col("status") == "remote_checksum_fail").select(
-        "source", "name", "ordinal", "filename", F.lit(True).alias("_vfail")
-    )
-    rows = changes.join(failed_verify, ["source", "name", "ordinal", "filename"], "left")
+        *FILE_ROW_KEY, F.lit(True).alias("_vfail"))
+    rows = changes.join(failed_verify, FILE_ROW_KEY, "left")
     fails = F.col("error").isNotNull() | F.coalesce(F.col("_vfail"), F.lit(False))
-    per = rows.groupBy("collection_id", "source", "name", "primary_id", "type").agg(
+    per = rows.groupBy(*SPEC_KEY).agg(
         F.count("*").alias("files"),
         F.count(F.when(F.col("action") == "download", 1)).alias("downloads"),
         F.min_by(F.when(fails, F.col("filename")), F.when(fails, F.col("ordinal"))).alias("failed_file"),
         F.max(fails.cast("int")).alias("_any_fail"),
+        F.first("primary_id", ignorenulls=True).alias("primary_id"),
+        F.first("type", ignorenulls=True).alias("type"),
     )
     return per.select(
-        "collection_id", "source", "name", "primary_id", "type",
+        *SPEC_KEY,
         F.when(F.col("_any_fail") == 1, "download_fail").otherwise("download_complete").alias("status"),
         "failed_file",
         F.col("files").cast("bigint").alias("files"),
         F.col("downloads").cast("bigint").alias("downloads"),
+        "primary_id", "type",
     )
 
 
-def checksum_audit(paths: DataFrame, local_files: DataFrame, control_lines: DataFrame) -> DataFrame:
-    """Every staged catalogue file against its manifest: match, mismatch or no manifest line.
+AUDIT_COLUMNS = [*SPEC_KEY, "filename", "local_path", "local_checksum", "remote_checksum", "result", "published_same"]
+
+
+def checksum_audit(checksums: DataFrame, local_files: DataFrame) -> DataFrame:
+    """Staged catalogue files with a manifest, against it: match, mismatch or no entry; and
+    whether the published copy holds the same bytes (NULL when there is none).
 
-    Staged files the catalogue does not know are listed as ``unmanaged``; declared files without
-    a manifest as ``no_manifest``.
+    Bytes are compared through digests computed before the join, never shipped whole.
     """
-    checks = match_checksums(paths, control_lines).select(
-        "local_path", "remote_checksum", F.col("error").alias("_merr")
-    )
-    declared = paths.select("local_path", "source", "name", "filename", "checksum_type", "manifest_path").join(
-        checks, "local_path", "left"
-    )
-    staged = local_files.where((F.col("root") == "staging") & ~F.col("is_dir")).select(
-        F.col("rel_path").alias("local_path"),
-        F.md5(F.coalesce("content", F.lit(b"").cast("binary"))).alias("_md5"),
-        bsd_sum(F.coalesce("content", F.lit(b"").cast("binary"))).alias("_sum"),
-    )
-    rows = staged.join(declared, "local_path", "left")
+    staged = local_checksums(local_files, "staging")
+    staged_digest = local_files.where((F.col("root") == "staging") & ~F.col("is_dir")).select(
+        F.col("rel_path").alias("local_path"), F.sha2(F.coalesce("content", F.lit(b"").cast("binary")), 256).alias("_sd"))
+    published = local_files.where((F.col("root") == "published") & ~F.col("is_dir")).select(
+        F.col("rel_path").alias("local_path"), F.sha2(F.coalesce("content", F.lit(b"").cast("binary")), 256).alias("_pd"))
+    rows = checksums.join(staged, "local_path").join(staged_digest, "local_path").join(published, "local_path", "left")
     local = F.when(F.col("checksum_type") == "sum", F.col("_sum")).otherwise(F.col("_md5"))
-    status = (
-        F.when(F.col("filename").isNull(), "unmanaged")
-        .when(F.col("manifest_path").isNull(), "no_manifest")
-        .when(F.col("remote_checksum").isNull(), "no_manifest_line")
-        .when(F.col("remote_checksum") == local, "match")
+    rows = rows.select("*", local.alias("local_checksum"))
+    result = (
+        F.when(F.col("remote_checksum").isNull(), "no_entry")
+        .when(F.col("remote_checksum") == F.col("local_checksum"), "match")
         .otherwise("mismatch")
     )
-    return rows.select(
-        F.col("local_path").alias("rel_path"), "source", "name", "filename", "manifest_path",
-        "remote_checksum", F.when(F.col("filename").isNotNull(), local).alias("local_checksum"), status.alias("status"),
-    )
+    same = F.when(F.col("_pd").isNotNull(), F.col("_pd") == F.col("_sd"))
+    return rows.select(*SPEC_KEY, "filename", "local_path", "local_checksum", "remote_checksum",
+                       result.alias("result"), same.alias("published_same"))
 
 
 def touch_events(changes: DataFrame, at: Column | None = None) -> DataFrame:
     """The ``download_ended`` / ``timestring_updated`` events of the touch decisions (no ids)."""
     at = at if at is not None else F.current_timestamp()
     return changes.where(F.col("action") == "touch").select(
-        "filename", "primary_id", "source", "type",
+        "filename", "primary_id", "secondary_id", "source", "type",
         F.lit("download_ended").alias("status"),
         at.alias("timestamp"),
         "remote_timestring",
@@ -243,10 +265,12 @@ def touch_events(changes: DataFrame, at: Column | None = None) -> DataFrame:
 
 
 def append_events(new_events: DataFrame, existing: DataFrame, table_path: str) -> DataFrame:
-    """Give ``new_events`` ids above every existing id and append them to ``table_path``.
+    """Give ``new_events`` ids above every existing id, append them to ``table_path``, and
+    return exactly the appended rows.
 
-    Ids are ``max(existing id) + 1 + monotonically_increasing_id()``: unique and increasing
-    without funnelling the rows through one task.
+    Ids are ``max(existing id) + 1 + monotonically_increasing_id()``: distinct and above all
+    existing ids without funnelling the rows through one task. The rows are saved first, so
+    the appended ids are fixed before they are returned.
     """
     spark = new_events.sparkSession
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
@@ -254,8 +278,11 @@ def append_events(new_events: DataFrame, existing: DataFrame, table_path: str) -
         (F.col("_top") + 1 + F.monotonically_increasing_id()).alias("id"),
         *[c for c in EVENT_COLUMNS if c != "id"],
     )
-    rows.write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path)
+    staged = new_run_dir(spark, "new-events")
+    rows.write.parquet(staged)
+    appended = spark.read.parquet(staged)
+    appended.write.mode("append").parquet(table_path)
+    return appended
 
 
 class StateInputs(CatalogueInputs):
@@ -266,13 +293,21 @@ class StateInputs(CatalogueInputs):
         self.file_events = read_table(spark, folder, "file_events")
 
     def changes(self, force: bool = False, as_of: Column | None = None) -> DataFrame:
-        return detect_changes(self.paths(as_of), self.entries, self.local_files, self.file_events,
-                              self.control_lines, force)
+        def build() -> DataFrame:
+            return detect_changes(self.paths(as_of), self.checksums(as_of), self.entries, self.local_files,
+                                  self.file_events, force)
+
+        if as_of is not None:
+            return build().checkpoint()
+        return self._saved(f"changes-{force}", build)
+
+    def verified(self, force: bool = False) -> DataFrame:
+        return self._saved(f"verified-{force}", lambda: verify_files(self.changes(force), self.local_files))
 
 
 def latest_file_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Newest ``download_ended`` event of every file in ``file_events``."""
-    return latest_file_state(read_table(spark, folder, "file_events"))
+    return latest_file_state(read_table(spark, folder, "file_events")).drop("status")
 
 
 def latest_collection_status_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,26 +334,25 @@ def unfinished_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def changes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Change decision for every expanded file."""
-    return StateInputs(spark, folder).changes()
+    return StateInputs(spark, folder).changes().select(*CHANGE_COLUMNS)
 
 
 def verified_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Verification of every file the change decision downloads."""
-    s = StateInputs(spark, folder)
-    return verify_files(s.changes(), s.local_files)
+    return StateInputs(spark, folder).verified().select(*VERIFY_COLUMNS)
 
 
 def outcomes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Download outcome of every collection."""
     s = StateInputs(spark, folder)
-    changes = s.changes()
-    return collection_outcomes(changes, verify_files(changes, s.local_files))
+    return collection_outcomes(s.changes(), s.verified()).select(
+        *SPEC_KEY, "status", "failed_file", "files", "downloads")
 
 
 def checksum_audit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The staged tree audited against the manifests."""
     c = CatalogueInputs(spark, folder)
-    return checksum_audit(c.paths(), c.local_files, c.control_lines)
+    return checksum_audit(c.checksums(), c.local_files).select(*AUDIT_COLUMNS)
 
 
 def append_touch_events_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +364,72 @@ def append_touch_events_from_tables(spark: SparkSession, folder: str) -> DataFra
 
 # Reference SQL (DuckDB) for the compaction of repeated event writes.
 COMPACT_FILE_EVENTS_SQL = r"""
-SELECT min(id) AS id, filename, primary_id, source, type, status, timestamp, remote_timestring, checksum, addendum
+SELECT min(id) AS id, filename, primary_id, secondary_id, source, type, status, timestamp, remote_timestring,
+       checksum, addendum
 FROM file_events
 GROUP BY ALL
 """
+
+# Reference SQL (DuckDB) for the newest download_ended event of every file.
+LATEST_FILE_STATE_SQL = r"""
+SELECT source, primary_id, coalesce(secondary_id, '') AS secondary_id, type, filename, id, timestamp,
+       remote_timestring, checksum, addendum
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, primary_id, coalesce(secondary_id, ''), type, filename
+                               ORDER BY timestamp DESC, id DESC) AS rn
+  FROM file_events WHERE status = 'download_ended'
+)
+WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for the current status of every collection.
+LATEST_COLLECTION_STATUS_SQL = r"""
+WITH e AS (SELECT *, coalesce(secondary_id, '') AS sid FROM collection_events),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, primary_id, sid, type ORDER BY timestamp DESC, id DESC) AS rn
+    FROM e) WHERE rn = 1
+),
+complete AS (
+  SELECT source, primary_id, sid, type, max(timestamp) AS last_complete
+  FROM e WHERE status = 'download_complete' GROUP BY ALL
+)
+SELECT n.source, n.primary_id, n.sid AS secondary_id, n.type, n.status, n.timestamp, n.addendum, c.last_complete
+FROM newest n LEFT JOIN complete c USING (source, primary_id, sid, type)
+"""
+
+# Reference SQL (DuckDB) for the failure report over the compacted log.
+FAILURE_REPORT_SQL = r"""
+WITH c AS (
+  SELECT min(id) AS id, filename, primary_id, secondary_id, source, type, status, timestamp, remote_timestring,
+         checksum, addendum
+  FROM file_events GROUP BY ALL
+), k AS (SELECT *, coalesce(secondary_id, '') AS sid FROM c)
+SELECT source, primary_id, sid AS secondary_id, type, filename,
+       count(*) FILTER (WHERE status = 'remote_checksum_fail') AS checksum_fails,
+       count(*) FILTER (WHERE status = 'download_fail') AS download_fails,
+       max(timestamp) FILTER (WHERE status IN ('remote_checksum_fail', 'download_fail')) AS last_failure,
+       coalesce(max(timestamp) FILTER (WHERE status = 'download_ended')
+                > max(timestamp) FILTER (WHERE status IN ('remote_checksum_fail', 'download_fail')), false) AS recovered
+FROM k
+GROUP BY source, primary_id, sid, type, filename
+HAVING count(*) FILTER (WHERE status IN ('remote_checksum_fail', 'download_fail')) > 0
+"""
+
+# Reference SQL (DuckDB) for files whose download started and never finished.
+UNFINISHED_SQL = r"""
+WITH c AS (
+  SELECT min(id) AS id, filename, primary_id, secondary_id, source, type, status, timestamp
+  FROM file_events GROUP BY ALL
+), k AS (SELECT *, coalesce(secondary_id, '') AS sid FROM c),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, primary_id, sid, type, filename ORDER BY timestamp DESC, id DESC) AS rn
+    FROM k) WHERE rn = 1 AND status = 'downloading'
+)
+SELECT n.source, n.primary_id, n.sid AS secondary_id, n.type, n.filename, n.timestamp AS started,
+       (SELECT max(e.timestamp) FROM k e
+        WHERE e.source = n.source AND e.primary_id = n.primary_id AND e.sid = n.sid AND e.type = n.type
+          AND e.filename = n.filename AND e.status = 'download_ended' AND e.timestamp < n.timestamp) AS last_ended
+FROM newest n
+"""

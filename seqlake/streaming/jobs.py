@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlake.operators.state import COLLECTION_KEY, FILE_KEY
 from seqlake.operators.variants import RECORD_COLUMNS, vcf_records_with_errors
 from seqlake.session import new_run_dir
 from seqlake.sources.control import scan_log_errors
@@ -119,22 +120,37 @@ def current_listing_changes(spark: SparkSession, out_root: str) -> DataFrame:
     return changes.join(newest, [*key, "batch"]).drop("batch")
 
 
-def stream_latest_state(stream: DataFrame, key: list[str], out_root: str, checkpoint: str) -> None:
-    """Streaming aggregation of the newest event per key (late rows included), with the
-    newest ``download_ended`` event and an event count; state survives restarts."""
-    others = [c for c in stream.columns if c not in key]
-    good = F.col("status") == "download_ended"
-    agg = stream.groupBy(*key).agg(
-        F.max_by(F.struct(*others), F.struct("timestamp", "id")).alias("current"),
-        F.max_by(F.when(good, F.struct("timestamp", "checksum", "remote_timestring")),
-                 F.when(good, F.struct("timestamp", "id"))).alias("last_good"),
-        F.count("*").alias("events"),
+def stream_file_state(stream: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Streaming aggregation of every file's newest event and newest ``download_ended`` event.
+
+    ``max_by`` on (timestamp, id) makes the result independent of arrival order: a late, older
+    row never replaces newer state. Aggregation state lives in the checkpoint, so a restart
+    resumes without counting any row twice.
+    """
+    rows = stream.withColumn("secondary_id", F.coalesce(F.col("secondary_id"), F.lit("")))
+    ended = F.col("status") == "download_ended"
+    agg = rows.groupBy(*FILE_KEY).agg(
+        F.max_by(F.struct("status", "timestamp"), F.struct("timestamp", "id")).alias("last"),
+        F.max_by(F.when(ended, F.struct("timestamp", "checksum")), F.when(ended, F.struct("timestamp", "id"))).alias("ended"),
     )
+    run_available(agg, _overwrite_state(out_root), checkpoint, mode="complete")
 
+
+def stream_collection_status(stream: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Streaming aggregation of every collection's newest event and last completion time."""
+    rows = stream.withColumn("secondary_id", F.coalesce(F.col("secondary_id"), F.lit("")))
+    agg = rows.groupBy(*COLLECTION_KEY).agg(
+        F.max_by(F.struct("status", "timestamp", "addendum"), F.struct("timestamp", "id")).alias("last"),
+        F.max(F.when(F.col("status") == "download_complete", F.col("timestamp"))).alias("last_complete"),
+    )
+    run_available(agg, _overwrite_state(out_root), checkpoint, mode="complete")
+
+
+def _overwrite_state(out_root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_root}/state")
 
-    run_available(agg, handle, checkpoint, mode="complete")
+    return handle
 
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -166,26 +182,19 @@ def stream_listing_changes_from_tables(spark: SparkSession, folder: str) -> Data
 def stream_file_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Current status and last good download of every file, from the event log as a stream."""
     out, ckpt = _dirs(spark, "stream-file-state")
-    stream_latest_state(table_stream(spark, folder, "file_events"), ["source", "primary_id", "type", "filename"], out, ckpt)
-    state = spark.read.parquet(f"{out}/state")
-    return state.select(
-        "source", "primary_id", "type", "filename",
-        F.col("current.status").alias("status"), F.col("current.timestamp").alias("status_at"),
-        F.col("last_good.timestamp").alias("last_good_at"), F.col("last_good.checksum").alias("last_good_checksum"),
-        F.col("events").cast("bigint").alias("events"),
+    stream_file_state(table_stream(spark, folder, "file_events"), out, ckpt)
+    return spark.read.parquet(f"{out}/state").select(
+        *FILE_KEY,
+        F.col("last.status").alias("last_status"), F.col("last.timestamp").alias("last_timestamp"),
+        F.col("ended.timestamp").alias("last_ended"), F.col("ended.checksum").alias("last_checksum"),
     )
 
 
 def stream_collection_status_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Current status of every collection, from collection events as a stream."""
     out, ckpt = _dirs(spark, "stream-collection-status")
-    stream_latest_state(table_stream(spark, folder, "collection_events").withColumn("checksum", F.lit(None).cast("string"))
-                        .withColumn("remote_timestring", F.lit(None).cast("string")),
-                        ["source", "primary_id", "type"], out, ckpt)
-    state = spark.read.parquet(f"{out}/state")
-    return state.select(
-        "source", "primary_id", "type", F.col("current.status").alias("status"),
-        F.col("current.timestamp").alias("timestamp"), F.col("current.addendum").alias("addendum"),
-        F.col("events").cast("bigint").alias("events"),
+    stream_collection_status(table_stream(spark, folder, "collection_events"), out, ckpt)
+    return spark.read.parquet(f"{out}/state").select(
+        *COLLECTION_KEY, F.col("last.status").alias("status"), F.col("last.timestamp").alias("timestamp"),
+        F.col("last.addendum").alias("addendum"), "last_complete",
     )
-
