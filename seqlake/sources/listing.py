@@ -29,6 +29,30 @@ def scan_listing(listing: DataFrame, pattern: str | None = None) -> DataFrame:
     return latest.select(*ENTRY_KEY, "_row.*")
 
 
+def file_size_quantiles(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source: file count, exact total bytes and approximate q50/q90/q99 of file sizes.
+
+    ``entries`` are current listing rows (``scan_listing``); directories and unknown sizes
+    are left out. The quantiles come from a mergeable sketch (``percentile_approx``): each
+    returned size is one of the source's sizes, its rank within ``n / accuracy`` of the exact
+    rank, so a source with billions of files needs no sort and no single-task group.
+    """
+    files = entries.where(~F.col("is_dir") & F.col("size").isNotNull())
+    return files.groupBy("source").agg(
+        F.count("*").cast("bigint").alias("files"),
+        F.sum("size").cast("bigint").alias("total_bytes"),
+        F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    ).select(
+        "source", "files", "total_bytes",
+        *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(["q50", "q90", "q99"])],
+    )
+
+
+def file_size_quantiles_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Remote file size quantiles per source over the current ``listing`` state."""
+    return file_size_quantiles(listing_from_tables(spark, folder))
+
+
 def listing_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of every remote entry in the ``listing`` table."""
     return scan_listing(read_table(spark, folder, "listing"))
