@@ -471,6 +471,7 @@ class CatalogueInputs:
     def __init__(self, spark: SparkSession, folder: str):
         ensure_checkpoint_dir(spark)
         self.spark = spark
+        self.folder = folder
         self.collections = read_table(spark, folder, "collections")
         self.control_lines = read_table(spark, folder, "control_lines")
         self.local_files = read_table(spark, folder, "local_files")
