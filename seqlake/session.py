@@ -64,3 +64,13 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread_partitions(spark: SparkSession) -> int:
+    """Partition count for a stage whose output is far larger than its input.
+
+    Adaptive execution sizes partitions by input bytes, which packs a small input that
+    explodes (chunks into k-mers) into a handful of tasks; an explicit count is kept as is.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
