@@ -273,9 +273,9 @@ def append_events(new_events: DataFrame, existing: DataFrame, table_path: str) -
     the appended ids are fixed before they are returned.
     """
     spark = new_events.sparkSession
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    rows = new_events.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + 1 + F.monotonically_increasing_id()).alias("id"),
+    top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    rows = new_events.select(
+        (top + 1 + F.monotonically_increasing_id()).alias("id"),
         *[c for c in EVENT_COLUMNS if c != "id"],
     )
     staged = new_run_dir(spark, "new-events")
