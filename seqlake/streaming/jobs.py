@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.operators.state import COLLECTION_KEY, FILE_KEY
-from seqlake.operators.variants import RECORD_COLUMNS, vcf_records_with_errors
+from seqlake.functions import keep_rows
+from seqlake.operators.variants import RECORD_COLUMNS, vcf_outcomes
 from seqlake.session import new_run_dir
 from seqlake.sources.control import scan_log_errors
 from seqlake.sources.dbsnp import read_dbsnp
@@ -56,11 +57,9 @@ def stream_dbsnp_to_vcf(stream: DataFrame, out_root: str, checkpoint: str) -> No
     """Convert variant lines to VCF records as they arrive; errors go to a quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        variants = read_dbsnp(batch, keep_line=True)
-        converted = vcf_records_with_errors(variants, "compat", keep=("line",))
-        good = converted.where(F.col("error").isNull()).select(*RECORD_COLUMNS)
-        bad = converted.where(F.col("error").isNotNull()).select("path", "line_no", "line", "error").unionByName(
-            variants.where(F.col("error").isNotNull()).select("path", "line_no", "line", "error"))
+        outcome = vcf_outcomes(read_dbsnp(batch, keep_line=True), "compat", keep=("line",))
+        good = keep_rows(outcome, F.col("error").isNull()).select(*RECORD_COLUMNS)
+        bad = keep_rows(outcome, F.col("error").isNotNull()).select("path", "line_no", "line", "error")
         _write_batch(good, f"{out_root}/records", batch_id)
         _write_batch(bad, f"{out_root}/quarantine", batch_id)
 
