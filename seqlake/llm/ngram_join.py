@@ -128,11 +128,14 @@ def link_documents(documents: DataFrame) -> DataFrame:
     leaders = filled.join(groups, (filled["doc_id"] == groups["group_id"]) & (filled["group_key"] == groups["group_key"]))
     posted = leaders.select("group_id", "members", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
     token = Window.partitionBy("token")
-    lists = posted.withColumn("holders", F.sum("members").over(token)).withColumn("lead", F.min(F.struct("n", "group_id", "at")).over(token))
+    lists = posted.withColumn("holders", F.sum("members").over(token))
     shared = materialize(lists.where("holders > 1").drop("holders"), "shared")
 
-    # One comparison for each group, with the partner it meets most, and for each other member.
-    met = shared.where((F.col("lead.group_id") != F.col("group_id")) & _may_link(F.col("n"), F.col("at"), F.col("lead.n"), F.col("lead.at")))
+    # One comparison for each group, with the partner it meets most, and for each other member. An
+    # original has most of its prefix in common with its copies, so it leads the lists it is in.
+    degree = shared.groupBy(F.col("group_id").alias("held")).agg((F.count("*") / F.max("n")).alias("degree"))
+    led = shared.join(degree, shared["group_id"] == degree["held"]).withColumn("lead", F.max(F.struct("degree", "group_id", "n", "at")).over(token))
+    met = led.where((F.col("lead.group_id") != F.col("group_id")) & _may_link(F.col("n"), F.col("at"), F.col("lead.n"), F.col("lead.at")))
     met = met.groupBy("group_id", F.col("lead.group_id").alias("partner")).agg(F.count("*").alias("times"))
     closest = met.groupBy(F.col("group_id").alias("a")).agg(F.max_by("partner", F.struct("times", "partner")).alias("b"))
     members = classes.join(groups.where("members > 1"), "group_key").select("group_id", F.col("class_id").alias("member"))
