@@ -94,12 +94,23 @@ def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _shingles(texts: pa.Array) -> pa.Array:
+    parts = [sets for part in slices(pa.record_batch([texts], ["text"]), "text") for sets in shingle_sets(words(part.column("text")), WIDTH)]
+    return pa.array([shingles.view(np.int64) for shingles in parts], pa.list_(pa.int64()))
+
+
+def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents in ``ids``, a saved table with a column id."""
+    ids = F.broadcast(ids) if ids.count() <= SMALL_IDS else ids
+    return documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids.select("id"), "id", "left_semi")
+
+
 def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose texts are similar enough."""
     pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
-    few = ids.count() <= SMALL_IDS
-    texts = materialize(documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(F.broadcast(ids) if few else ids, "id", "left_semi"), "texts")
+    texts = materialize(texts_of(documents, ids), "texts")
     left, right = (texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in ("a", "b"))
     return materialize(pairs.join(left, "a").join(right, "b").where(_linked("text_a", "text_b")).select("a", "b"), "links")
 
@@ -142,15 +153,22 @@ def link_documents(documents: DataFrame) -> DataFrame:
     first = verified(closest.union(members.where("member != group_id").select("member", "group_id")), documents)
     known = components(first)
 
-    # Every other pair that shares a prefix shingle and is not connected yet.
+    # Every other pair that shares a prefix shingle and is not connected yet. Its documents are few,
+    # so their shingles are now ranked by how many of them really have each one.
     every = shared.join(members, "group_id", "left").withColumn("id", F.coalesce("member", "group_id"))
-    every = every.join(known, every["id"] == known["node"], "left").select("token", "id", "n", "at", F.coalesce("component", "id").alias("part"))
-    parts = every.groupBy("token", "part").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("token").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    every = materialize(every.join(largest.drop("parts"), "token"), "open")
+    every = every.join(known, every["id"] == known["node"], "left").select("token", "id", F.coalesce("component", "id").alias("part"))
+    mixed = every.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
+    apart = materialize(every.join(mixed, "token").select("id", "part").distinct(), "apart")
+    held = texts_of(documents, apart).select("id", F.explode(_shingles("text")).alias("token"))
+    sizes = Window.partitionBy("id")
+    ranked = held.withColumn("holders", F.count("*").over(token)).withColumn("n", F.count("*").over(sizes)).withColumn("at", F.row_number().over(sizes.orderBy("holders", "token")) - 1)
+    prefix = ranked.where((F.col("holders") > 1) & (F.col("at") * 100 <= F.col("n") * (100 - PERCENT)))
+    every = materialize(prefix.join(apart, "id").select("token", "id", "n", "at", "part"), "open")
+    largest = every.groupBy("token", "part").agg(F.count("*").alias("size")).groupBy("token").agg(F.max_by("part", F.struct("size", "part")).alias("largest"))
+    every = every.join(largest, "token")
     rest, others = every.where("part != largest").alias("x"), every.alias("y")
-    apart = (F.col("x.part") != F.col("y.part")) & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.part") < F.col("y.part")))
-    met = rest.join(others, (F.col("x.token") == F.col("y.token")) & apart & _may_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
+    unlike = (F.col("x.part") != F.col("y.part")) & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.part") < F.col("y.part")))
+    met = rest.join(others, (F.col("x.token") == F.col("y.token")) & unlike & _may_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
     second = verified(met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), documents)
     joined = components(first.union(second)) if not second.isEmpty() else known
 
