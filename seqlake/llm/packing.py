@@ -57,7 +57,7 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
 
 def token_ids(text: str | None, vocabulary: tiktoken.Encoding) -> np.ndarray:
     """The ids of a text and the end id; a null text counts as empty."""
-    return np.array([*vocabulary.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
+    return np.append(vocabulary.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_ID)).astype("<u4", copy=False)
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
