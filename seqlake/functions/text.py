@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 COMPLEMENT_FROM = "ACGTacgt"
 COMPLEMENT_TO = "TGCAtgca"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def integer_list(c: Column | str, element_type: str = "bigint") -> Column:
 
 def strip_trailing_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def replace_last_extension(c: Column | str, extension: str) -> Column:
@@ -51,7 +51,7 @@ def base_name(c: Column | str) -> Column:
 def capitalize_first(c: Column | str) -> Column:
     """Upper-case the first character and lower-case the rest (``fruit fly`` -> ``Fruit fly``)."""
     s = _col(c)
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, F.lit(2), F.length(s))))
 
 
 def quarter_label(c: Column | str) -> Column:

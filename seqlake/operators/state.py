@@ -88,9 +88,8 @@ def unfinished_downloads(events: DataFrame) -> DataFrame:
     newest = _newest(rows.select(*FILE_KEY, "id", "status", "timestamp"), FILE_KEY)
     started = newest.where(F.col("status") == "downloading").select(*FILE_KEY, F.col("timestamp").alias("started"))
     ended = rows.where(F.col("status") == "download_ended").select(*FILE_KEY, F.col("timestamp").alias("_ended"))
-    before = started.join(ended, FILE_KEY, "left").where(
-        F.col("_ended").isNull() | (F.col("_ended") < F.col("started"))
-    ).groupBy(*FILE_KEY, "started").agg(F.max("_ended").alias("last_ended"))
+    earlier = F.when(F.col("_ended") < F.col("started"), F.col("_ended"))
+    before = started.join(ended, FILE_KEY, "left").groupBy(*FILE_KEY, "started").agg(F.max(earlier).alias("last_ended"))
     return before.select(*FILE_KEY, "started", "last_ended")
 
 
@@ -301,7 +300,9 @@ class StateInputs(CatalogueInputs):
             return build().checkpoint()
         return self._saved(f"changes-{force}", build)
 
-    def verified(self, force: bool = False) -> DataFrame:
+    def verified(self, force: bool = False, as_of: Column | None = None) -> DataFrame:
+        if as_of is not None:
+            return verify_files(self.changes(force, as_of), self.local_files).checkpoint()
         return self._saved(f"verified-{force}", lambda: verify_files(self.changes(force), self.local_files))
 
 

@@ -58,7 +58,7 @@ def read_alias_volumes(control_lines: DataFrame) -> DataFrame:
     )
     first = dblist.groupBy("path").agg(F.min_by("tokens", "line_no").alias("tokens"))
     volumes = first.select(
-        "path", F.posexplode(F.slice("tokens", 2, 1 << 20)).alias("position", "volume")
+        "path", F.posexplode(F.slice("tokens", F.lit(2), F.size("tokens"))).alias("position", "volume")
     )
     return volumes.select(
         F.col("path").alias("alias"),
