@@ -33,6 +33,8 @@ PERCENT = 80
 
 #: A word's count is cut off here, to leave room for the hash in a rank.
 COMMONEST = (1 << 20) - 1
+#: Documents with one prefix shingle up to which they are paired at once.
+LONG_LIST = 50
 #: Ids to look up texts by are sent to all tasks up to this number, and joined by a shuffle beyond.
 SMALL_IDS = 1_000_000
 
@@ -121,6 +123,13 @@ def _may_link(n: Column, at: Column, m: Column, to: Column) -> Column:
     return enough & (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT)
 
 
+def _unconnected(x: DataFrame, y: DataFrame, once: Column) -> DataFrame:
+    """Pairs of documents, aliased x and y, that share a shingle, may link and are in two parts."""
+    may = _may_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.part") != F.col("y.part")) & once & may)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def link_documents(documents: DataFrame) -> DataFrame:
     """For every document the size of its shingle set and its component of linked documents.
 
@@ -153,12 +162,15 @@ def link_documents(documents: DataFrame) -> DataFrame:
     first = verified(closest.union(members.where("member != group_id").select("member", "group_id")), documents)
     known = components(first)
 
-    # Every other pair that shares a prefix shingle and is not connected yet. Its documents are few,
-    # so their shingles are now ranked by how many of them really have each one.
+    # Every other pair that shares a prefix shingle and is not connected yet. Documents in long lists
+    # are few, so their shingles are ranked anew by how many of them really have each one.
     every = shared.join(members, "group_id", "left").withColumn("id", F.coalesce("member", "group_id"))
-    every = every.join(known, every["id"] == known["node"], "left").select("token", "id", F.coalesce("component", "id").alias("part"))
-    mixed = every.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
-    apart = materialize(every.join(mixed, "token").select("id", "part").distinct(), "apart")
+    every = every.join(known, every["id"] == known["node"], "left").select("token", "id", "n", "at", F.coalesce("component", "id").alias("part"))
+    mixed = every.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("length")).where("low < high")
+    listed = materialize(every.join(mixed.select("token", "length"), "token"), "listed")
+    brief = listed.where(F.col("length") <= LONG_LIST)
+    near = _unconnected(brief.alias("x"), brief.alias("y"), F.col("x.id") < F.col("y.id"))
+    apart = materialize(listed.where(F.col("length") > LONG_LIST).select("id", "part").distinct(), "apart")
     held = texts_of(documents, apart).select("id", F.explode(_shingles("text")).alias("token"))
     sizes = Window.partitionBy("id")
     ranked = held.withColumn("holders", F.count("*").over(token)).withColumn("n", F.count("*").over(sizes)).withColumn("at", F.row_number().over(sizes.orderBy("holders", "token")) - 1)
@@ -167,9 +179,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
     largest = every.groupBy("token", "part").agg(F.count("*").alias("size")).groupBy("token").agg(F.max_by("part", F.struct("size", "part")).alias("largest"))
     every = every.join(largest, "token")
     rest, others = every.where("part != largest").alias("x"), every.alias("y")
-    unlike = (F.col("x.part") != F.col("y.part")) & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.part") < F.col("y.part")))
-    met = rest.join(others, (F.col("x.token") == F.col("y.token")) & unlike & _may_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
-    second = verified(met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")), documents)
+    far = _unconnected(rest, others, (F.col("y.part") == F.col("y.largest")) | (F.col("x.part") < F.col("y.part")))
+    second = verified(near.union(far), documents)
     joined = components(first.union(second)) if not second.isEmpty() else known
 
     found = sets.join(classes.select("set_key", "class_id"), "set_key", "left").join(joined, F.col("class_id") == F.col("node"), "left")
