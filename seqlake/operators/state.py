@@ -11,15 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.operators.catalogue import FILE_ROW_KEY, SPEC_KEY, CatalogueInputs
-from seqlake.session import new_run_dir, read_table
+from seqlake.session import materialize, new_run_dir, read_table
 from seqlake.sources.local_files import bsd_sum
 
 FILE_KEY = ["source", "primary_id", "secondary_id", "type", "filename"]
 COLLECTION_KEY = ["source", "primary_id", "secondary_id", "type"]
-EVENT_COLUMNS = [
-    "id", "filename", "primary_id", "secondary_id", "source", "type", "status", "timestamp",
-    "remote_timestring", "checksum", "addendum",
-]
 FAILED_STATUSES = ["download_fail", "remote_checksum_fail"]
 
 
@@ -170,13 +166,20 @@ VERIFY_COLUMNS = [*SPEC_KEY, "ordinal", "filename", "local_checksum", "remote_ch
 
 
 def verify_files(changes: DataFrame, local_files: DataFrame) -> DataFrame:
-    """Status to log, and whether the file changed, for every fetched (downloaded) file.
+    """Status to log, and whether the file changed, for every downloaded file.
 
-    The fetched bytes are those at the file's local staging path. Rows keep the change columns.
+    The fetched bytes are those of ``local_files`` at the file's local staging path.
     """
     rows = changes.where(F.col("action") == "download").join(local_checksums(local_files), "local_path")
     local = F.when(F.col("checksum_type") == "sum", F.col("_sum")).otherwise(F.col("_md5"))
-    rows = rows.select("*", local.alias("local_checksum"))
+    return judge_downloads(rows.select("*", local.alias("local_checksum")))
+
+
+def judge_downloads(rows: DataFrame) -> DataFrame:
+    """Compare each download's ``local_checksum`` with the published and the previous one.
+
+    ``rows`` are change decisions with that column; most of their columns are kept.
+    """
     has_remote = F.col("remote_checksum").isNotNull()
     equal_prev = F.col("local_checksum").eqNullSafe(F.col("prev_checksum"))
     verified = F.col("remote_checksum") == F.col("local_checksum")
@@ -201,7 +204,7 @@ def collection_outcomes(changes: DataFrame, verified: DataFrame) -> DataFrame:
 
     Rows keep primary_id and type, the collection event key.
     """
-    failed_verify = verified.where(F.col("status") == "remote_checksum_fail").select(
+    failed_verify = verified.where(F.col("status").isin(*FAILED_STATUSES)).select(
         *FILE_ROW_KEY, F.lit(True).alias("_vfail"))
     rows = changes.join(failed_verify, FILE_ROW_KEY, "left")
     fails = F.col("error").isNotNull() | F.coalesce(F.col("_vfail"), F.lit(False))
@@ -263,27 +266,30 @@ def touch_events(changes: DataFrame, at: Column | None = None) -> DataFrame:
     )
 
 
-def append_events(new_events: DataFrame, existing: DataFrame, table_path: str) -> DataFrame:
-    """Give ``new_events`` ids above every existing id, append them to ``table_path``, and
-    return exactly the appended rows.
+def append_events(new_events: DataFrame, log: str) -> DataFrame:
+    """Append to the event table at ``log`` those events that it lacks, and return exactly these.
 
-    Ids are ``max(existing id) + 1 + monotonically_increasing_id()``: distinct and above all
-    existing ids without funnelling the rows through one task. The rows are saved first, so
-    the appended ids are fixed before they are returned.
+    An event that equals a logged one in all columns but the id is left out, so a repeated run
+    with the same times adds nothing. New ids lie above every id in the table; they are fixed by
+    saving the rows first, and no single task has to number them.
     """
     spark = new_events.sparkSession
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    rows = new_events.select(
-        (top + 1 + F.monotonically_increasing_id()).alias("id"),
-        *[c for c in EVENT_COLUMNS if c != "id"],
-    )
-    staged = new_run_dir(spark, "new-events")
-    rows.write.parquet(staged)
-    appended = spark.read.parquet(staged)
-    appended.write.mode("append").parquet(table_path)
+    logged = spark.read.parquet(log)
+    columns = [c for c in logged.columns if c != "id"]
+    top = logged.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    fresh = new_events.select(*columns).subtract(logged.select(*columns))
+    appended = materialize(fresh.select((top + 1 + F.monotonically_increasing_id()).alias("id"), *columns).select(*logged.columns), "new-events")
+    appended.write.mode("append").parquet(log)
     return appended
 
 
+def copied_log(events: DataFrame) -> str:
+    """A new event table with the rows of ``events``, for runs that must not change the original."""
+    log = new_run_dir(events.sparkSession, "event-log")
+    events.write.parquet(log)
+    return log
+
+
 class StateInputs(CatalogueInputs):
     """Catalogue tables plus the event logs."""
 
@@ -328,11 +334,6 @@ def failure_report_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return download_failure_report(read_table(spark, folder, "file_events"))
 
 
-def unfinished_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Files whose download started and never finished."""
-    return unfinished_downloads(read_table(spark, folder, "file_events"))
-
-
 def changes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Change decision for every expanded file."""
     return StateInputs(spark, folder).changes().select(*CHANGE_COLUMNS)
@@ -357,10 +358,9 @@ def checksum_audit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_touch_events_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the touch decisions as events (to a new event table) and return them."""
+    """Append the touch decisions to a copy of the file event log and return the new events."""
     s = StateInputs(spark, folder)
-    table = new_run_dir(spark, "file-events")
-    return append_events(touch_events(s.changes()), s.file_events, table)
+    return append_events(touch_events(s.changes()), copied_log(s.file_events))
 
 
 # Reference SQL (DuckDB) for the compaction of repeated event writes.

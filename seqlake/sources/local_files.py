@@ -1,32 +1,40 @@
 """Local staged and published file trees held as the ``local_files`` table.
 
-Checksums are built-in expressions: ``md5`` for MD5, and a fold over the bytes for the classic
-16-bit BSD block sum (rotate right by one bit, then add the byte). The fold decodes bytes from
-the hex form in one pass, so its cost grows linearly with the file.
+MD5 is a built-in expression. The classic 16-bit BSD block sum (rotate right by one bit, then add
+the byte) needs each byte's result for the next, so it runs in Python over blocks of bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seqlake.functions import base_name
 from seqlake.session import read_table
 
 
+def block_sum(blocks: Iterable[bytes]) -> str:
+    """``<16-bit sum as 5 digits>_<1024-byte blocks>`` of the bytes in ``blocks``."""
+    total = size = 0
+    for block in blocks:
+        size += len(block)
+        for byte in block:
+            total = ((total >> 1) + ((total & 1) << 15) + byte) & 0xFFFF
+    return f"{total:05d}_{-(-size // 1024)}"
+
+
+@F.arrow_udf(T.StringType())
+def _block_sums(contents: pa.Array) -> pa.Array:
+    return pa.array([None if content is None else block_sum([content]) for content in (c.as_py() for c in contents)], pa.string())
+
+
 def bsd_sum(content: Column) -> Column:
-    """``<16-bit sum as 5 digits>_<1024-byte blocks>`` of a binary column."""
-    byte_values = F.transform(
-        F.regexp_extract_all(F.hex(content), F.lit("(..)"), 1),
-        lambda h: F.conv(h, 16, 10).cast("int"),
-    )
-    total = F.aggregate(
-        byte_values,
-        F.lit(0),
-        lambda s, b: (F.shiftright(s, 1) + F.shiftleft(s.bitwiseAND(1), 15) + b).bitwiseAND(65535),
-    )
-    blocks = F.ceil(F.octet_length(content) / F.lit(1024))
-    return F.format_string("%05d_%d", total, blocks.cast("long"))
+    """The block sum of a binary column, NULL for NULL."""
+    return _block_sums(content)
 
 
 def checksum_files(local_files: DataFrame) -> DataFrame:
