@@ -1,11 +1,12 @@
 """Find benchmark items that have leaked into documents, reworded ones included.
 
 Items and documents are cut into overlapping passages, weighted by how rare their words are in the
-documents (TF-IDF). A randomised singular value decomposition of the benchmark's passages, added
-up by Spark tasks, gives the few directions that they span. Document passages whose cosine with
-an item is high in that latent space are candidates. A candidate is a leak if most of the item's
-words, and most of those of its answer, follow each other in the document (longest common
-subsequence).
+documents (TF-IDF). A singular value decomposition of a few benchmark passages at a time gives the
+directions that they span. Each such latent space keeps nearly the whole length of its passages, so
+an item is found as well in a benchmark of many thousand items as in one of a few. Document
+passages whose cosine with an item is high in its latent space are candidates. A candidate is a
+leak if most of the item's words, and most of those of its answer, follow each other in the
+document (longest common subsequence).
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.llm.textarrays import slices, words
-from seqlake.llm.totals import totals, word_buckets, word_counts
+from seqlake.llm.totals import COUNTERS, word_buckets, word_counts
 from seqlake.session import read_table
 
 #: Words in a passage, and words from one passage of a document to the next.
 PASSAGE, STEP = 24, 8
-#: Columns of the hashed TF-IDF matrix, directions kept, and passes over the benchmark.
-COLUMNS, DIRECTIONS, PASSES = 1 << 13, 256, 2
+#: Benchmark passages that share a latent space, and the share of its length that each keeps there.
+TOGETHER, LEAST_KEPT = 256, 0.99
 LEAST_COSINE = 0.5
 #: Shares of an item's words, and of its answer's, that a leak has in order.
 LEAST_SHARE, LEAST_ANSWER_SHARE = 0.7, 0.5
@@ -38,13 +39,12 @@ ITEMS = 20_000
 LEAKS = "doc_id long, item_id long, cosine double, share double, answer_share double, first_word long, last_word long"
 
 
-class Items(NamedTuple):
-    """Benchmark items: ids, hashed words, which counters of words they fill, and the latent vectors
-    and owners of their passages."""
+class Space(NamedTuple):
+    """A latent space of some benchmark passages: the row of ``directions`` for each numbered word,
+    0 for words that they lack, and the latent vectors and owners of the passages."""
 
-    ids: list[int]
-    words: list[np.ndarray]
-    known: np.ndarray
+    rows: np.ndarray
+    directions: np.ndarray
     vectors: np.ndarray
     owners: np.ndarray
 
@@ -59,40 +59,32 @@ def passages(n: int, step: int) -> np.ndarray:
     return np.append(np.arange(0, max(0, n - PASSAGE), step), max(0, n - PASSAGE))
 
 
-def _columns(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes >> np.uint64(20)) % np.uint64(COLUMNS)).astype(np.int64)
-
-
-def _benchmark_rows(texts: pa.Array, idf: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Hashed words of each item, and its passages as rows of a matrix of length 1 with owners."""
-    found = words(texts)
-    items = [found.hash[a:b] for a, b in zip(found.first, found.first[1:])]
-    rows, owners = [], []
-    for i, item in enumerate(items):
-        for at in passages(len(item), PASSAGE // 2) if len(item) else ():
-            own = item[at : at + PASSAGE]
-            row = np.bincount(_columns(own), idf[word_buckets(own)], COLUMNS)
-            rows.append(row / np.linalg.norm(row))
-            owners.append(i)
-    return items, np.array(rows, np.float32).reshape(-1, COLUMNS), np.array(owners, np.int64)
-
-
-def latent_directions(benchmark: DataFrame, idf: np.ndarray) -> np.ndarray:
-    """Directions that the benchmark's TF-IDF passages span most, one in each column.
-
-    Random directions are multiplied by the passage matrix and its transpose and made orthogonal,
-    a few times over. Tasks add up their passages' parts; the sum has a fixed size.
-    """
-    directions = np.random.default_rng(7).standard_normal((COLUMNS, DIRECTIONS)).astype(np.float32)
-    for _ in range(PASSES):
-
-        def part(texts: pa.Array, directions: np.ndarray = directions) -> np.ndarray:
-            rows = _benchmark_rows(texts, idf)[1]
-            return (rows.T @ (rows @ directions)).reshape(-1)
-
-        spread = totals(benchmark, "text", COLUMNS * DIRECTIONS, np.float32, part).reshape(COLUMNS, DIRECTIONS)
-        directions = np.linalg.qr(spread)[0].astype(np.float32)
-    return directions
+def latent_spaces(items: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, list[Space]]:
+    """Numbers from 1 for the counters of words that items have, and the spaces of all passages."""
+    begins = [passages(len(item), PASSAGE // 2) if len(item) else np.empty(0, np.int64) for item in items]
+    owners = np.repeat(np.arange(len(items)), [len(begin) for begin in begins])
+    cut = [word_buckets(item[at : at + PASSAGE]) for item, begin in zip(items, begins) for at in begin]
+    numbers = np.zeros(COUNTERS, np.int32)
+    filled = np.unique(np.concatenate([np.empty(0, np.int64), *cut]))
+    numbers[filled] = np.arange(1, len(filled) + 1)
+    spaces = []
+    for first in range(0, len(cut), TOGETHER):
+        own = cut[first : first + TOGETHER]
+        buckets, column = np.unique(np.concatenate(own), return_inverse=True)
+        matrix = np.zeros((len(own), len(buckets) + 1))
+        np.add.at(matrix, (np.repeat(np.arange(len(own)), [len(x) for x in own]), column + 1), idf[buckets][column])
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        # Eigenvectors of the small product of the matrix with itself are its left singular vectors.
+        squares, left = (x[..., ::-1] for x in np.linalg.eigh(matrix @ matrix.T))
+        kept = np.cumsum(left**2 * squares, axis=1).min(axis=0)
+        left = left[:, : int(np.argmax(kept >= LEAST_KEPT**2)) + 1]
+        lengths = np.sqrt(squares[: left.shape[1]])
+        vectors = left * lengths
+        rows = np.zeros(len(filled) + 1, np.int32)
+        rows[numbers[buckets]] = np.arange(1, len(buckets) + 1)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        spaces.append(Space(rows, (matrix.T @ left / lengths).astype(np.float32), vectors.astype(np.float32), owners[first : first + TOGETHER]))
+    return numbers, spaces
 
 
 def common_subsequence(words_of: dict[int, int], text: list[int]) -> int:
@@ -111,7 +103,7 @@ def _places(item: np.ndarray) -> dict[int, int]:
     return out
 
 
-def _candidates(hashes: np.ndarray, first: np.ndarray, items: Items, idf: np.ndarray, directions: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+def _candidates(hashes: np.ndarray, first: np.ndarray, numbers: np.ndarray, spaces: list[Space], idf: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
     """Text, first word, item and cosine of document passages near a benchmark passage."""
     begins, owners = [], []
     for text, (a, b) in enumerate(zip(first.tolist(), first[1:].tolist())):
@@ -123,20 +115,23 @@ def _candidates(hashes: np.ndarray, first: np.ndarray, items: Items, idf: np.nda
     begin, owner = np.concatenate(begins), np.concatenate(owners)
     end = np.minimum(begin + PASSAGE, first[owner + 1])
     buckets = word_buckets(hashes)
-    columns, weight = _columns(hashes), idf[buckets]
-    among = np.where(items.known[buckets], weight, 0)
-    energy = np.concatenate([[0.0], np.cumsum(weight.astype(np.float64) ** 2)])
-    shared = np.concatenate([[0.0], np.cumsum(among.astype(np.float64) ** 2)])
-    # The part of a passage in words that no item has is at a right angle to all items.
-    near = np.flatnonzero(shared[end] - shared[begin] >= LEAST_COSINE**2 * (energy[end] - energy[begin]))
-    for at in range(0, len(near), 2048):
-        own = near[at : at + 2048]
-        place = np.minimum(begin[own, None] + np.arange(PASSAGE), len(hashes) - 1)
-        inside = begin[own, None] + np.arange(PASSAGE) < end[own, None]
-        latent = np.einsum("pw,pwd->pd", among[place] * inside, directions[columns[place]], optimize=True)
-        cosines = latent @ items.vectors.T / np.sqrt(energy[end[own]] - energy[begin[own]])[:, None]
-        for p, v in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-            yield int(owner[own[p]]), int(begin[own[p]]), int(items.owners[v]), float(cosines[p, v])
+    weight, number = idf[buckets], numbers[buckets]
+    squares = weight.astype(np.float64) ** 2
+    energy = np.concatenate([[0.0], np.cumsum(squares)])
+    energy = energy[end] - energy[begin]
+    for space in spaces:
+        row = space.rows[number]
+        shared = np.concatenate([[0.0], np.cumsum(squares * (row > 0))])
+        # The part of a passage in words that the space lacks is at a right angle to all in it.
+        near = np.flatnonzero(shared[end] - shared[begin] >= LEAST_COSINE**2 * energy)
+        for at in range(0, len(near), 2048):
+            own = near[at : at + 2048]
+            place = np.minimum(begin[own, None] + np.arange(PASSAGE), len(hashes) - 1)
+            inside = begin[own, None] + np.arange(PASSAGE) < end[own, None]
+            latent = np.einsum("pw,pwd->pd", weight[place] * inside, space.directions[row[place]], optimize=True)
+            cosines = latent @ space.vectors.T / np.sqrt(energy[own])[:, None]
+            for p, v in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+                yield int(owner[own[p]]), int(begin[own[p]]), int(space.owners[v]), float(cosines[p, v])
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -148,32 +143,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     idf = weights(word_counts(documents), documents.count())
     benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
-    directions = latent_directions(benchmark, idf)
     blocks = max(1, ceil(benchmark.count() / ITEMS))
     found = None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
-        texts, passage_rows, owners = _benchmark_rows(pa.array(rows["text"], pa.large_string()), idf)
-        vectors = passage_rows @ directions
-        known = np.zeros(len(idf), bool)
-        known[word_buckets(np.concatenate([np.empty(0, np.uint64), *texts]))] = True
-        items = Items(rows["item_id"].tolist(), texts, known, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6), owners)
-        part = _search(documents, items, idf, directions)
+        text = words(pa.array(rows["text"], pa.large_string()))
+        part = _search(documents, rows["item_id"].tolist(), [text.hash[a:b] for a, b in zip(text.first, text.first[1:])], idf)
         found = part if found is None else found.union(part)
     return found
 
 
-def _search(documents: DataFrame, items: Items, idf: np.ndarray, directions: np.ndarray) -> DataFrame:
+def _search(documents: DataFrame, item_ids: list[int], items: list[np.ndarray], idf: np.ndarray) -> DataFrame:
+    """Leaks of items, given by their hashed words, in all documents."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = [_places(item) for item in items.words]
-        answers = [_places(item[-ceil(len(item) * ANSWER) :]) for item in items.words]
+        numbers, spaces = latent_spaces(items, idf)
+        places = [_places(item) for item in items]
+        answers = [_places(item[-ceil(len(item) * ANSWER) :]) for item in items]
         for batch in batches:
             for part in slices(batch, "text"):
                 text = words(part.column("text"))
                 ids = part.column("doc_id").to_pylist()
                 best: dict[tuple[int, int], tuple] = {}
-                for owner, begin, item, cosine in _candidates(text.hash, text.first, items, idf, directions):
-                    size = len(items.words[item])
+                for owner, begin, item, cosine in _candidates(text.hash, text.first, numbers, spaces, idf):
+                    size = len(items[item])
                     a, b = max(text.first[owner], begin - size), min(text.first[owner + 1], begin + PASSAGE + size)
                     near = text.hash[a:b].tolist()
                     share = common_subsequence(places[item], near) / size
@@ -183,7 +176,7 @@ def _search(documents: DataFrame, items: Items, idf: np.ndarray, directions: np.
                     if answer >= LEAST_ANSWER_SHARE:
                         row = (share, answer, cosine, int(a - text.first[owner]), int(b - text.first[owner]))
                         best[owner, item] = max(best.get((owner, item), row), row)
-                rows = [(ids[owner], items.ids[item], cosine, share, answer, a, b) for (owner, item), (share, answer, cosine, a, b) in best.items()]
+                rows = [(ids[owner], item_ids[item], cosine, share, answer, a, b) for (owner, item), (share, answer, cosine, a, b) in best.items()]
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64(), pa.int64())
                 columns = zip(*rows) if rows else ([] for _ in kinds)
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], [field.split()[0] for field in LEAKS.split(", ")])

@@ -153,6 +153,14 @@ def test_leaks_are_found_when_reworded(spark):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_copies_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(13)
+    items = [made_up(rng, 30) for _ in range(4000)]
+    texts = [" ".join([made_up(rng, 50), items[100 * i], made_up(rng, 50)]) for i in range(40)]
+    documents, benchmark = (spark.createDataFrame([*enumerate(rows)], f"{key} long, text string") for key, rows in (("doc_id", texts), ("item_id", items)))
+    assert {(row.doc_id, row.item_id) for row in decontamination.find_leaks(documents, benchmark).collect()} == {(i, 100 * i) for i in range(40)}
+
+
 def test_disguised_words_are_restored_and_held_out_scores_are_right(spark, medium):
     documents, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
     letters = toxicity.letter_model(documents)
