@@ -1,4 +1,4 @@
-"""Drop boilerplate lines: lines that a large share of a site's pages have.
+"""Drop boilerplate lines: lines that a site repeats on many of its pages.
 
 The share is relative to the site, so a menu on every page of a small site goes while a phrase
 that many sites use once stays. A site cannot have many such lines: each stands on a fixed share
@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from seqlake.session import read_table
 
-#: A line on more than this share of a site's pages is boilerplate.
-RATIO = 0.05
+#: A line on more than this share of a site's pages is boilerplate. Sentences written for one page do
+#: not recur on others by chance. Brief ones such as "Yes." do, but seldom on more than one page in
+#: some hundreds; a notice or menu that only a small section of a site has is well above that.
+RATIO = 0.002
+#: Up to this many pages may share a line by chance, unless they are more than this share of the site.
+BY_CHANCE, LARGE_SHARE = 3, 0.05
 #: A line on fewer pages is never boilerplate, however small the site is.
 LEAST_PAGES = 3
 #: Keys over which the pages of one site are spread.
@@ -28,14 +32,17 @@ def _line_key(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The hashed boilerplate lines of each site. ``pages`` has columns site and text.
 
-    A line counts once for a page, without the spaces around it. Blank lines never count. Pages
-    without a site are one site together.
+    A line counts once for a page, without the spaces around it. Blank lines never count. Pages of a
+    site with the same lines count as one, or else a page copied a few times would lose its whole
+    text. Pages without a site are one site together.
     """
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))
-    counts = pages.select("site", F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
+    pages = pages.select("site", lines.alias("lines")).distinct()
+    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
     totals = pages.groupBy(F.col("site").alias("of")).agg(F.count("*").alias("total"))
     common = counts.where(F.col("pages") >= least_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
-    return common.where(F.col("pages") > F.col("total") * ratio).groupBy("site").agg(F.collect_set("line").alias("lines"))
+    by_chance = F.least(F.lit(float(BY_CHANCE)), F.col("total") * LARGE_SHARE)
+    return common.where(F.col("pages") > F.greatest(F.col("total") * ratio, by_chance)).groupBy("site").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_boilerplate(documents: DataFrame, site: str = "source", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:

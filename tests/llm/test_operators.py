@@ -121,6 +121,14 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert got[0] == "own 0\n\nrare" and got[50] == "own 50" and got[100] == "menu" and got[101] is None
 
 
+def test_a_notice_on_few_pages_of_a_large_site_goes_and_copied_pages_stay(spark):
+    notice = made_up(random.Random(17), 60)
+    pages = [(i, f"own {i}\n{notice}" if i % 100 == 0 else f"own {i}", "big") for i in range(2000)]
+    pages += [(i, "copied\npage", "big") for i in range(2000, 2020)]
+    got = {row.doc_id: row.text for row in line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"own {i}" if i < 2000 else "copied\npage" for i in range(2020)}
+
+
 def test_equal_texts_have_equal_fingerprints_and_edits_stay_near(spark, odd):
     rng = random.Random(7)
     texts = [made_up(rng, 200) for _ in range(40)]
