@@ -46,9 +46,11 @@ _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[65:91] = _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27
 _LETTER = _SYMBOL > 0
-#: Signs that belong to a word when they stand right beside its letters.
-_BESIDE = np.zeros(256, bool)
-_BESIDE[[ord(c) for c in LOOKS_LIKE if c not in "!|+("]] = True
+_DIGIT = np.zeros(256, bool)
+_DIGIT[48:58] = True
+#: Digits and signs that may stand for letters.
+_ALIKE = np.zeros(256, bool)
+_ALIKE[[ord(c) for c in LOOKS_LIKE]] = True
 
 
 class ToxicityModel(NamedTuple):
@@ -93,7 +95,8 @@ def restore(token: str, letters: np.ndarray) -> str:
         options = [(letter, DISGUISED) for letter in LOOKS_LIKE.get(sign, "")]
         if sign.isalpha():
             options.append((sign, 0.0))
-        elif not sign.isdigit():
+        elif not sign.isdigit() and (before or not options):
+            # Without a look-alike in front the word is plain, and plain words count anyway.
             options.append(("", SET_APART))
         if sign == before:
             options.append(("", REPEATED))
@@ -127,34 +130,34 @@ def cores(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return low, high
 
 
-def disguised(found: Words, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """Text index and spelling of every token with more than one reading.
+def disguised(found: Words, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Text index and number of the spelling of every token with more than one reading, and the
+    spellings.
 
-    These are words with a sign or digit among or right beside their letters or a letter three
-    times in a row, and three or more single letters in a row, which count as one token.
+    These are words with a look-alike anywhere, a sign or digit among their letters or a letter
+    twice in a row, and words of look-alike signs only; digits without any letter are a number.
+    Three or more single letters or look-alikes in a row count as one token.
     """
     data, owner = found.data, np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
     letter = _LETTER[data]
-    letters = np.concatenate([[0], np.cumsum(letter)])
-    triples = np.zeros(len(data) + 1, np.int64)
-    triples[3:] = np.cumsum(letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (data[2:] < 128))[: len(data) - 2]
-    noisy = (high > low) & (letters[high] - letters[low] < high - low)
-    noisy |= (high - low >= 3) & (triples[high] > triples[np.minimum(low + 2, high)])
-    for outside, sign in ((low - found.start, low - 1), (found.end - high, high)):
-        near = np.flatnonzero((high > low) & (outside > 0) & (outside <= 2))
-        noisy[near] |= _BESIDE[data[sign[near]]]
-    rows = owner[noisy].tolist()
-    spellings = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(found.start[noisy], found.end[noisy])]
-    single = np.concatenate([[False], (high - low == 1) & (found.end - found.start == 1), [False]])
+    twice = np.concatenate([[False], letter[1:] & (data[1:] == data[:-1]) & (data[1:] < 128)])
+    letters, alike, digits, doubled = (np.concatenate([[0], np.cumsum(x)]) for x in (letter, _ALIKE[data], _DIGIT[data], twice))
+    noisy = alike[found.end] > alike[found.start]
+    noisy &= (high > low) | (digits[found.end] == digits[found.start])
+    noisy |= (high > low) & ((letters[high] - letters[low] < high - low) | (doubled[high] > doubled[np.minimum(low + 1, high)]))
+    _, one, which = np.unique(found.hash[noisy], return_index=True, return_inverse=True)
+    spellings = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(found.start[noisy][one], found.end[noisy][one])]
+    rows, more = [], len(spellings)
+    single = np.concatenate([[False], (found.end - found.start == 1) & (letter | _ALIKE[data])[found.start], [False]])
     steps = np.diff(single.astype(np.int8))
     for a, b in zip(np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)):
         if b - a >= 3:
             for text in np.unique(owner[a:b]):
                 run = found.start[a:b][owner[a:b] == text]
-                if len(run) >= 3:
+                if len(run) >= 3 and letter[run].any():
                     rows.append(int(text))
                     spellings.append(data[run].tobytes().decode())
-    return np.array(rows, np.int64), spellings
+    return np.concatenate([owner[noisy], np.array(rows, np.int64)]), np.concatenate([which, np.arange(more, len(spellings))]), spellings
 
 
 class Reader:
@@ -180,11 +183,15 @@ class Reader:
         hashes[real.sum() :] *= np.uint64(3)  # a beginning is another feature than a word so spelled
         if plain:
             return rows, hashes
-        noisy, spellings = disguised(found, low, high)
+        noisy, which, spellings = disguised(found, low, high)
         if not spellings:
             return rows, hashes
         more, read = self.features(pa.array([self.read(spelling) for spelling in spellings]), plain=True)
-        return np.concatenate([rows, noisy[more]]), np.concatenate([hashes, read])
+        order = np.argsort(more, kind="stable")
+        first = np.searchsorted(more[order], np.arange(len(spellings) + 1))
+        n = np.diff(first)[which]
+        at = np.arange(n.sum()) + np.repeat(first[which] - np.cumsum(n) + n, n)
+        return np.concatenate([rows, np.repeat(noisy, n)]), np.concatenate([hashes, read[order][at]])
 
 
 def known(rows: np.ndarray, hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -233,7 +240,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENT
     sizes = {row["label"]: row["count"] for row in rated.groupBy("label").count().collect()}
     limits = {label: int((1 << 20) * min(1.0, most / n)) for label, n in sizes.items()}
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.when(F.col("label") == 1, limits.get(1, 0)).otherwise(limits.get(0, 0))
-    sample = documents.select("doc_id", "text").join(rated.where(chosen), "doc_id").select("text", "label")
+    sample = documents.select("doc_id", "text").join(F.broadcast(rated.where(chosen)), "doc_id").select("text", "label")
 
     def counts(label: int) -> DataFrame:
         found = sample.where(F.col("label") == label).mapInArrow(_occurrences(letters), "feature long, n long")

@@ -177,6 +177,19 @@ def test_disguised_words_are_restored_and_held_out_scores_are_right(spark, mediu
     assert got[got.toxic == 0].predicted.mean() < 0.03 and got[got.toxic == 1].predicted.mean() > 0.6
 
 
+def test_disguised_insults_score_like_plain_ones(spark, medium):
+    documents, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.train(documents, labels.select("doc_id", F.col("toxic").alias("label")))
+    # Insults made up for the test, the plain spelling of each first.
+    spelled = [("idiot", "i d 1 o t", "iddiot", "!diot", "|diot", "id!o+"), ("trash", "t r @ s h", "trrash", "+rash"), ("loser", "l 0 s e r", "losser", "|oser")]
+    rows = [(i, k, " ".join([word] * 3)) for i, words in enumerate(spelled) for k, word in enumerate(words)]
+    table = spark.createDataFrame(rows, "insult int, way int, text string")
+    scores = {(row.insult, row.way): row.score for row in table.select("insult", "way", toxicity.toxicity(F.col("text"), model).alias("score")).collect()}
+    clean = spark.createDataFrame([("",)], "text string").select(toxicity.toxicity(F.col("text"), model)).first()[0]
+    assert all(scores[i, 0] > 2 * clean for i in range(len(spelled)))
+    assert {key: score for key, score in scores.items() if score < 0.99 * scores[key[0], 0]} == {}
+
+
 def test_quality_of_documents_not_learned_from(spark, medium, odd):
     documents, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
