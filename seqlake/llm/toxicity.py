@@ -233,7 +233,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENT
     """Learn from ``labels`` (doc_id, label 0 or 1) of ``documents``; the letters from all texts.
 
     Features are words and beginnings found in several toxic documents and far oftener there than
-    in others. About ``most`` documents of each label, chosen by a hash of the id, are used.
+    in others. About ``most`` documents of each label, chosen by a hash of the id, are used;
+    scores follow the share that each label has among all ``labels``.
     """
     letters = letter_model(documents)
     rated = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("long").alias("label"))
@@ -259,7 +260,9 @@ def train(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENT
     kept = telling[present]
     place = np.cumsum(telling) - 1
     model = fit(owner[kept], place[present[kept]], np.ones(int(kept.sum())), grades)
-    return ToxicityModel(letters, features[telling], QualityModel(model.weights[: max(1, telling.sum())], model.thresholds))
+    # If one label was thinned more than the other, the sample's odds are off by that factor.
+    thresholds = model.thresholds + np.log(limits[1] / limits[0])
+    return ToxicityModel(letters, features[telling], QualityModel(model.weights[: max(1, telling.sum())], thresholds))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -190,6 +190,17 @@ def test_disguised_insults_score_like_plain_ones(spark, medium):
     assert {key: score for key, score in scores.items() if score < 0.99 * scores[key[0], 0]} == {}
 
 
+def test_scores_do_not_depend_on_how_far_labels_are_thinned(spark):
+    rng = random.Random(19)
+    # "zog" stands for an insult here: in 60 % of toxic and 5 % of other documents.
+    toxic = [i % 10 == 0 for i in range(6000)]
+    rows = [(i, made_up(rng, 5) + " zog" * (rng.random() < (0.6 if bad else 0.05)), int(bad)) for i, bad in enumerate(toxic)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    seen = spark.createDataFrame([("zog",)], "text string")
+    whole, thinned = (seen.select(toxicity.toxicity(F.col("text"), toxicity.train(table, table.select("doc_id", "label"), most))).first()[0] for most in (6000, 600))
+    assert abs(whole - 0.57) < 0.1 and abs(thinned - whole) < 0.12
+
+
 def test_quality_of_documents_not_learned_from(spark, medium, odd):
     documents, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
