@@ -33,8 +33,9 @@ LEAST_COSINE = 0.5
 LEAST_SHARE, LEAST_ANSWER_SHARE = 0.7, 0.5
 #: The end of an item that stands for its answer.
 ANSWER = 0.25
-#: Items that all documents are searched for at once; a larger benchmark takes several passes.
-ITEMS = 20_000
+#: Items that all documents are searched for at once; a larger benchmark takes several passes. Each
+#: task holds the latent spaces of so many, about 152 MB for items of 40 words.
+ITEMS = 4_000
 
 LEAKS = "doc_id long, item_id long, cosine double, share double, answer_share double, first_word long, last_word long"
 
