@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from seqlake.llm.numbering import numbered
 from seqlake.session import materialize, read_table
@@ -38,8 +41,25 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Length of a run of white space from which the fast tokenizer may run out of stack.
+LONG_SPACE = 50_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+
+class Vocabulary(NamedTuple):
+    """A fast tokenizer, and the file to read a slower one from for texts with endless white space."""
+
+    fast: tiktoken.Encoding
+    path: str
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @lru_cache(maxsize=2)
-def load_vocabulary(path: str) -> tiktoken.Encoding:
+def load_vocabulary(path: str) -> Vocabulary:
     """Read a byte-level BPE vocabulary file.
 
     The file writes each byte as a printable character: printable Latin-1 characters stand for
@@ -52,12 +72,17 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return Vocabulary(tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), path)
 
 
-def token_ids(text: str | None, vocabulary: tiktoken.Encoding) -> np.ndarray:
-    """The ids of a text and the end id; a null text counts as empty."""
-    return np.append(vocabulary.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_ID)).astype("<u4", copy=False)
+def token_ids(text: str | None, vocabulary: Vocabulary) -> np.ndarray:
+    """The ids of a text of any length and the end id; a null text counts as empty."""
+    text = text or ""
+    if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+        ids = _tokenizer(vocabulary.path).encode(text, add_special_tokens=False).ids
+    else:
+        ids = vocabulary.fast.encode_to_numpy(text, allowed_special="all")
+    return np.append(np.asarray(ids, np.uint32), np.uint32(END_ID)).astype("<u4", copy=False)
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:

@@ -64,8 +64,11 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.ndarray) -> QualityModel:
-    """Fit the cumulative-link model by gradient steps of adaptive size (Adam)."""
-    top = int(grades.max())
+    """Fit the cumulative-link model by gradient steps of adaptive size (Adam).
+
+    If all grades are 0, one threshold remains that hardly any text reaches.
+    """
+    top = max(int(grades.max()), 1)
     share = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
     start = np.log((1 - share) / share)
     state = np.concatenate([np.zeros(FEATURES), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])

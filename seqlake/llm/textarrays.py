@@ -2,7 +2,7 @@
 
 A batch of strings is one run of UTF-8 bytes with offsets, so words of all its texts are found
 and hashed by a few numpy passes instead of a Python loop over words. Batches are cut into
-slices of a few megabytes first: a slice holds at least one whole text, never a part of one.
+slices of about a megabyte first: a slice holds at least one whole text, never a part of one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; numpy needs about 60 times as much for a moment.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: Byte ranges up to this length are hashed eight bytes at a time for all ranges together.
 _SHORT = 64

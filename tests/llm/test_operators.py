@@ -70,7 +70,7 @@ def test_ids_equal_those_of_the_tokenizer_library():
     from tokenizers import Tokenizer
 
     tokenizer, vocabulary = Tokenizer.from_file(VOCABULARY), packing.load_vocabulary(VOCABULARY)
-    for text in ("", "It's  5 o'clock\n\n été 東京 🙂", "a<|endoftext|>b", " \t x", "x" * 3000):
+    for text in ("", "It's  5 o'clock\n\n été 東京 🙂", "a<|endoftext|>b", " \t x", "x" * 3000, "a" + " " * 1_000_000 + "b", "\n" * 1_000_000):
         assert packing.token_ids(text, vocabulary).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
 
 
@@ -209,3 +209,9 @@ def test_quality_of_documents_not_learned_from(spark, medium, odd):
     got = quality.rate_documents(documents, model).join(labels.where(held_out), "doc_id").toPandas()
     assert (got.kept == (got.quality == 1)).mean() > 0.95
     assert quality.rate_documents(odd, model).count() == 6 and quality.keep_good(odd, model).columns == odd.columns
+
+
+def test_a_single_grade_can_be_learned(spark):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    model = quality.train(documents, documents.select("doc_id", F.lit(0).alias("grade")))
+    assert len(model.thresholds) == 1 and quality.keep_good(documents, model).count() == 0
