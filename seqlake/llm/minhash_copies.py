@@ -7,8 +7,12 @@ all such pairs meet under one of these 48 keys. Two documents that are just simi
 differ at more than 23 places once in 300,000 pairs; at a similarity of 0.85 once in 70 million.
 
 Pairs that meet and whose signatures are near are confirmed on the full sets. Each document is
-first compared with one that leads a list it is in, which joins large families by few comparisons.
-After that only pairs not yet connected are compared, all of them.
+first compared with one that leads most of the lists it is in, which joins large families by few
+comparisons. After that only pairs not yet connected are compared, all of them.
+
+Many documents may share a long passage and yet be no copies. All of them stand in the same long
+lists, where pairs would grow with the square of their number. Such documents are paired only if
+they also share one of their rarest word pairs, as any two that are similar enough do.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +38,9 @@ PLACES = CHUNKS * CHUNK
 #: Places at which the signatures of a pair may differ: less than two for each chunk.
 MOST_APART = 2 * CHUNKS - 1
 
+#: Documents under one key up to which all of them are paired.
+LONG_LIST = 50
+
 #: Multipliers of the hash functions, drawn once from a fixed seed.
 _FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -108,6 +115,44 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _word_pairs(texts: pa.Array) -> pa.Array:
+    sets = [found for part in slices(pa.record_batch([texts], ["text"]), "text") for found in shingle_sets(words(part.column("text")), WIDTH)]
+    return pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
+
+
+def leaders(shared: DataFrame) -> DataFrame:
+    """For each document (a) the one (b) that leads most of its lists.
+
+    ``shared`` has key, id and length, the number of documents under the key. An original stands in
+    longer lists than its copies, which differ from each other more than from it; so it leads.
+    """
+    reach = shared.groupBy("id").agg(F.sum("length").alias("reach"))
+    lead = shared.join(reach, "id").groupBy("key").agg(F.max_by("id", F.struct("reach", "id")).alias("lead"))
+    met = shared.join(lead, "key").where("id != lead").groupBy("id", "lead").agg(F.count("*").alias("times"))
+    return met.groupBy(F.col("id").alias("a")).agg(F.max_by("lead", F.struct("times", "lead")).alias("b"))
+
+
+def sharing_rare(apart: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents in different parts that share a word pair rare enough.
+
+    ``apart`` has id, part and n, the size of the set. With rare word pairs first, two similar sets
+    have the first one that they share near the beginning of both: among the first fifth of the
+    larger set, and the first ninth of the smaller one.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(apart.select("id"), "id", "left_semi")
+    held = materialize(texts.select("id", F.explode(_word_pairs("text")).alias("token")), "word-pairs")
+    holders = held.groupBy("token").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("holders", "token")) - 1
+    ranked = held.join(holders, "token").withColumn("at", place).where("holders > 1").join(apart, "id")
+    first = materialize(ranked.where((F.col("n") - F.col("at")) * 100 >= F.col("n") * PERCENT).select("token", "id", "part", "n", "at"), "rare")
+    x, y = first.alias("x"), first.where((F.col("n") - F.col("at")) * (100 + PERCENT) >= F.col("n") * 2 * PERCENT).alias("y")
+    left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    enough = (F.col("y.n") <= F.col("x.n")) & (left * (100 + PERCENT) >= (F.col("x.n") + F.col("y.n")) * PERCENT)
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.part") != F.col("y.part")) & enough)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose full sets are similar enough."""
     pairs = materialize(pairs.select("a", "b"), "pairs")
@@ -129,21 +174,22 @@ def link_copies(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     sets = materialize(signed(documents), "signatures")
     filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = materialize(filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature")), "classes")
+    one = [F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("signature").alias("signature")]
+    classes = materialize(filled.groupBy("set_key").agg(*one), "classes")
     keys = filed(classes)
-    lists = keys.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("length")).where("length > 1")
+    lists = keys.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     shared = materialize(keys.join(lists, "key"), "shared")
-
-    led = near(shared.where("id != lead").select(F.col("id").alias("a"), F.col("lead").alias("b")), classes)
-    first = confirmed(led.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")), documents)
+    first = confirmed(leaders(shared), documents)
     known = components(first)
 
-    parts = shared.join(known, shared["id"] == known["node"], "left").select("key", "id", F.coalesce("component", "id").alias("part"))
+    parts = shared.join(known, shared["id"] == known["node"], "left").select("key", "id", "length", F.coalesce("component", "id").alias("part"))
     mixed = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     apart = materialize(parts.join(mixed, "key"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") < F.col("y.part")))
-    second = confirmed(near(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), classes), documents)
+    brief, long = apart.where(F.col("length") <= LONG_LIST), apart.where(F.col("length") > LONG_LIST)
+    x, y = brief.alias("x"), brief.alias("y")
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") < F.col("y.part"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    crowded = materialize(long.select("id", "part").distinct().join(classes.select("id", "n"), "id"), "crowded")
+    second = confirmed(near(met.union(sharing_rare(crowded, documents)), classes), documents)
     joined = components(first.union(second))
 
     found = sets.join(classes.select("set_key", "id"), "set_key", "left").join(joined, F.col("id") == F.col("node"), "left")

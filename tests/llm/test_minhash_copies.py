@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from seqlake.llm import minhash_copies
@@ -26,7 +27,9 @@ def linked_by_force(texts):
     return {i: (len(sets[i]), label[i], label[i] == i) for i in texts}
 
 
-def test_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("long_list", [minhash_copies.LONG_LIST, 2])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, long_list):
+    monkeypatch.setattr(minhash_copies, "LONG_LIST", long_list)
     rng = random.Random(7)
     texts = {0: None, 1: "", 2: "A b", 3: "a\tB", 4: "b a", 5: "One", 6: "one", 7: " \n", 8: "é " * 50_000, 9: "a b c d e", 10: "a b c d e f"}
     for size in (5, 12, 60, 60, 200):
@@ -36,6 +39,11 @@ def test_components_equal_those_of_all_pairs(spark):
             for _ in range(rng.randint(0, 1 + size // 12)):
                 base[rng.randrange(size)] = made_up(rng, 1)[0]
             texts[len(texts)] = " ".join(base)
+    passage = made_up(rng, 80)
+    for own in range(60):  # no copies, though they share most words; every fifth has a copy
+        words = passage + made_up(rng, 20)
+        for copy in range(1 + (own % 5 == 0)):
+            texts[len(texts)] = " ".join(words[copy * 3 :])
     table = spark.createDataFrame([(i, text, 1) for i, text in texts.items()], "doc_id long, text string, id long").withColumns({"key": F.lit(1), "signature": F.lit("s")})
     found = {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in minhash_copies.link_copies(table).collect()}
     assert found == linked_by_force(texts)
