@@ -1,12 +1,12 @@
 """Find benchmark items that have leaked into documents, reworded ones included.
 
 Items and documents are cut into overlapping passages, weighted by how rare their words are in the
-documents (TF-IDF). A singular value decomposition of a few benchmark passages at a time gives the
-directions that they span. Each such latent space keeps nearly the whole length of its passages, so
-an item is found as well in a benchmark of many thousand items as in one of a few. Document
-passages whose cosine with an item is high in its latent space are candidates. A candidate is a
-leak if most of the item's words, and most of those of its answer, follow each other in the
-document (longest common subsequence).
+documents (TF-IDF). A randomised singular value decomposition of all benchmark passages, worked out
+by the tasks that read them, gives the directions of a latent space. Document passages whose cosine
+with an item is high there are candidates. Both lengths are taken in the latent space, so a copy of
+an item stays near it however many items share the directions. A candidate is a leak if most of the
+item's words, and most of those of its answer, follow each other in the document (longest common
+subsequence).
 """
 
 from __future__ import annotations
@@ -20,36 +20,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlake.llm.textarrays import slices, words
-from seqlake.llm.totals import COUNTERS, word_buckets, word_counts
+from seqlake.llm.textarrays import Words, slices, words
+from seqlake.llm.totals import COUNTERS, totals, word_buckets, word_counts
 from seqlake.session import read_table
 
 #: Words in a passage, and words from one passage of a document to the next.
 PASSAGE, STEP = 24, 8
-#: Benchmark passages that share a latent space, and the share of its length that each keeps there.
-TOGETHER, LEAST_KEPT = 256, 0.99
+#: Columns of the passage matrix, which words are hashed to; latent directions, and rounds to find them.
+COLUMNS, DIRECTIONS, ROUNDS = 1 << 15, 128, 2
 LEAST_COSINE = 0.5
+#: Share of a document passage's squared length in words that the benchmark has, at least.
+LEAST_KNOWN = 0.25
+#: Passages whose words are looked up at once.
+TOGETHER = 2048
 #: Shares of an item's words, and of its answer's, that a leak has in order.
 LEAST_SHARE, LEAST_ANSWER_SHARE = 0.7, 0.5
 #: The end of an item that stands for its answer.
 ANSWER = 0.25
-#: Items that all documents are searched for at once; a larger benchmark takes several passes. Each
-#: task holds the latent spaces of so many, about 152 MB for items of 40 words.
+#: Items that all documents are searched for at once; a larger benchmark takes several passes.
 ITEMS = 4_000
 
 LEAKS = "doc_id long, item_id long, cosine double, share double, answer_share double, first_word long, last_word long"
 
 
-class Space(NamedTuple):
-    """A latent space of some benchmark passages: the row of ``directions`` for each numbered word,
-    0 for words that they lack, and the latent vectors and owners of the passages."""
-
-    rows: np.ndarray
-    directions: np.ndarray
-    vectors: np.ndarray
-    owners: np.ndarray
-
-
 def weights(counts: np.ndarray, documents: int) -> np.ndarray:
     """Inverse document frequency of each counter of words."""
     return np.log((documents + 1) / (counts + 0.5)).clip(0.05).astype(np.float32)
@@ -60,32 +53,59 @@ def passages(n: int, step: int) -> np.ndarray:
     return np.append(np.arange(0, max(0, n - PASSAGE), step), max(0, n - PASSAGE))
 
 
-def latent_spaces(items: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, list[Space]]:
-    """Numbers from 1 for the counters of words that items have, and the spaces of all passages."""
-    begins = [passages(len(item), PASSAGE // 2) if len(item) else np.empty(0, np.int64) for item in items]
-    owners = np.repeat(np.arange(len(items)), [len(begin) for begin in begins])
-    cut = [word_buckets(item[at : at + PASSAGE]) for item, begin in zip(items, begins) for at in begin]
-    numbers = np.zeros(COUNTERS, np.int32)
-    filled = np.unique(np.concatenate([np.empty(0, np.int64), *cut]))
-    numbers[filled] = np.arange(1, len(filled) + 1)
-    spaces = []
-    for first in range(0, len(cut), TOGETHER):
-        own = cut[first : first + TOGETHER]
-        buckets, column = np.unique(np.concatenate(own), return_inverse=True)
-        matrix = np.zeros((len(own), len(buckets) + 1))
-        np.add.at(matrix, (np.repeat(np.arange(len(own)), [len(x) for x in own]), column + 1), idf[buckets][column])
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        # Eigenvectors of the small product of the matrix with itself are its left singular vectors.
-        squares, left = (x[..., ::-1] for x in np.linalg.eigh(matrix @ matrix.T))
-        kept = np.cumsum(left**2 * squares, axis=1).min(axis=0)
-        left = left[:, : int(np.argmax(kept >= LEAST_KEPT**2)) + 1]
-        lengths = np.sqrt(squares[: left.shape[1]])
-        vectors = left * lengths
-        rows = np.zeros(len(filled) + 1, np.int32)
-        rows[numbers[buckets]] = np.arange(1, len(buckets) + 1)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        spaces.append(Space(rows, (matrix.T @ left / lengths).astype(np.float32), vectors.astype(np.float32), owners[first : first + TOGETHER]))
-    return numbers, spaces
+def cut(first: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and end of all passages of several texts, which begin at ``first``."""
+    begins = [passages(b - a, step) + a if b > a else np.empty(0, np.int64) for a, b in zip(first.tolist(), first[1:].tolist())]
+    owner = np.repeat(np.arange(len(begins)), [len(begin) for begin in begins])
+    begin = np.concatenate([np.empty(0, np.int64), *begins])
+    return owner, begin, np.minimum(begin + PASSAGE, first[owner + 1])
+
+
+def weighted(buckets: np.ndarray, begin: np.ndarray, end: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns and weights of the words of each passage; weights past its end are 0."""
+    place = begin[:, None] + np.arange(PASSAGE)
+    own = buckets[np.minimum(place, len(buckets) - 1)]
+    return own % COLUMNS, idf[own] * (place < end[:, None])
+
+
+def project(columns: np.ndarray, weight: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The passages' latent vectors."""
+    return np.matmul(weight[:, None, :], directions[columns])[:, 0]
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; those without length stay as they are."""
+    length = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(length > 0, length, 1)
+
+
+def latent_directions(benchmark: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """Directions in which the benchmark's passages vary most, one row for each column of words.
+
+    Random directions are multiplied by the passage matrix and its transpose, summed up over all
+    tasks, and made orthogonal again. What travels has a fixed size, whatever the benchmark's.
+    """
+    directions = np.random.default_rng(1).standard_normal((COLUMNS, DIRECTIONS)).astype(np.float32)
+    for _ in range(ROUNDS):
+
+        def multiplied(texts: pa.Array, by: np.ndarray = directions) -> np.ndarray:
+            found, out = words(texts), np.zeros(by.shape, np.float32)
+            _, begin, end = cut(found.first, PASSAGE // 2)
+            for at in range(0, len(begin), TOGETHER):
+                columns, weight = weighted(word_buckets(found.hash), begin[at : at + TOGETHER], end[at : at + TOGETHER], idf)
+                weight = unit(weight)
+                shares = (weight[:, :, None] * project(columns, weight, by)[:, None, :]).reshape(-1, DIRECTIONS)
+                order = np.argsort(columns, axis=None)
+                column, first = np.unique(columns.ravel()[order], return_index=True)
+                out[column] += np.add.reduceat(shares[order], first)
+            return out.ravel()
+
+        product = totals(benchmark, "text", directions.size, np.float32, multiplied).reshape(directions.shape)
+        squares, turned = np.linalg.eigh(product.T.astype(np.float64) @ product)
+        real = squares > 1e-9 * squares[-1]
+        directions = np.zeros_like(directions)
+        directions[:, : real.sum()] = product @ (turned[:, real] / np.sqrt(squares[real]))
+    return directions
 
 
 def common_subsequence(words_of: dict[int, int], text: list[int]) -> int:
@@ -104,35 +124,38 @@ def _places(item: np.ndarray) -> dict[int, int]:
     return out
 
 
-def _candidates(hashes: np.ndarray, first: np.ndarray, numbers: np.ndarray, spaces: list[Space], idf: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+class Target(NamedTuple):
+    """Items to search for: their hashed words, and the latent vectors and owners of their passages."""
+
+    items: list[np.ndarray]
+    known: np.ndarray
+    vectors: np.ndarray
+    owners: np.ndarray
+
+
+def target(text: Words, idf: np.ndarray, directions: np.ndarray) -> Target:
+    """What to search for, from the words of the items."""
+    buckets, known = word_buckets(text.hash), np.zeros(COUNTERS, bool)
+    known[buckets] = True
+    owners, begin, end = cut(text.first, PASSAGE // 2)
+    parts = [np.empty((0, DIRECTIONS), np.float32)]
+    for at in range(0, len(begin), TOGETHER):
+        parts.append(project(*weighted(buckets, begin[at : at + TOGETHER], end[at : at + TOGETHER], idf), directions))
+    return Target([text.hash[a:b] for a, b in zip(text.first, text.first[1:])], known, unit(np.concatenate(parts)), owners)
+
+
+def _candidates(text: Words, wanted: Target, idf: np.ndarray, directions: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
     """Text, first word, item and cosine of document passages near a benchmark passage."""
-    begins, owners = [], []
-    for text, (a, b) in enumerate(zip(first.tolist(), first[1:].tolist())):
-        if b > a:
-            begins.append(passages(b - a, STEP) + a)
-            owners.append(np.full(len(begins[-1]), text))
-    if not begins:
-        return
-    begin, owner = np.concatenate(begins), np.concatenate(owners)
-    end = np.minimum(begin + PASSAGE, first[owner + 1])
-    buckets = word_buckets(hashes)
-    weight, number = idf[buckets], numbers[buckets]
-    squares = weight.astype(np.float64) ** 2
-    energy = np.concatenate([[0.0], np.cumsum(squares)])
-    energy = energy[end] - energy[begin]
-    for space in spaces:
-        row = space.rows[number]
-        shared = np.concatenate([[0.0], np.cumsum(squares * (row > 0))])
-        # The part of a passage in words that the space lacks is at a right angle to all in it.
-        near = np.flatnonzero(shared[end] - shared[begin] >= LEAST_COSINE**2 * energy)
-        for at in range(0, len(near), 2048):
-            own = near[at : at + 2048]
-            place = np.minimum(begin[own, None] + np.arange(PASSAGE), len(hashes) - 1)
-            inside = begin[own, None] + np.arange(PASSAGE) < end[own, None]
-            latent = np.einsum("pw,pwd->pd", weight[place] * inside, space.directions[row[place]], optimize=True)
-            cosines = latent @ space.vectors.T / np.sqrt(energy[own])[:, None]
-            for p, v in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                yield int(owner[own[p]]), int(begin[own[p]]), int(space.owners[v]), float(cosines[p, v])
+    owner, begin, end = cut(text.first, STEP)
+    buckets = word_buckets(text.hash)
+    squares = idf[buckets].astype(np.float64) ** 2
+    whole, shared = (np.concatenate([[0.0], np.cumsum(x)]) for x in (squares, squares * wanted.known[buckets]))
+    near = np.flatnonzero(shared[end] - shared[begin] >= LEAST_KNOWN * (whole[end] - whole[begin]))
+    for at in range(0, len(near), TOGETHER):
+        own = near[at : at + TOGETHER]
+        cosines = unit(project(*weighted(buckets, begin[own], end[own], idf), directions)) @ wanted.vectors.T
+        for p, v in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+            yield int(owner[own[p]]), int(begin[own[p]]), int(wanted.owners[v]), float(cosines[p, v])
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -144,21 +167,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     idf = weights(word_counts(documents), documents.count())
     benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
+    directions = latent_directions(benchmark, idf)
     blocks = max(1, ceil(benchmark.count() / ITEMS))
     found = None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
         text = words(pa.array(rows["text"], pa.large_string()))
-        part = _search(documents, rows["item_id"].tolist(), [text.hash[a:b] for a, b in zip(text.first, text.first[1:])], idf)
+        part = _search(documents, rows["item_id"].tolist(), target(text, idf, directions), idf, directions)
         found = part if found is None else found.union(part)
     return found
 
 
-def _search(documents: DataFrame, item_ids: list[int], items: list[np.ndarray], idf: np.ndarray) -> DataFrame:
-    """Leaks of items, given by their hashed words, in all documents."""
+def _search(documents: DataFrame, item_ids: list[int], wanted: Target, idf: np.ndarray, directions: np.ndarray) -> DataFrame:
+    """Leaks of items in all documents."""
+    items = wanted.items
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, spaces = latent_spaces(items, idf)
         places = [_places(item) for item in items]
         answers = [_places(item[-ceil(len(item) * ANSWER) :]) for item in items]
         for batch in batches:
@@ -166,7 +190,7 @@ def _search(documents: DataFrame, item_ids: list[int], items: list[np.ndarray],
                 text = words(part.column("text"))
                 ids = part.column("doc_id").to_pylist()
                 best: dict[tuple[int, int], tuple] = {}
-                for owner, begin, item, cosine in _candidates(text.hash, text.first, numbers, spaces, idf):
+                for owner, begin, item, cosine in _candidates(text, wanted, idf, directions):
                     size = len(items[item])
                     a, b = max(text.first[owner], begin - size), min(text.first[owner + 1], begin + PASSAGE + size)
                     near = text.hash[a:b].tolist()
