@@ -89,14 +89,18 @@ def path_of(url: Column) -> Column:
 
 
 def grams(text: Column) -> Column:
-    """All runs of three to five characters of a text, with marks at both ends."""
-    marked = F.concat(F.lit("^"), text, F.lit("$"))
+    """All runs of three to five characters of a text, with marks at both ends.
 
-    def runs(n: int) -> Column:
-        starts = F.when(F.length(marked) >= n, F.sequence(F.lit(1), F.length(marked) - (n - 1))).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda at: F.substring(marked, at, F.lit(n)))
-
-    return F.concat(*[runs(n) for n in GRAMS])
+    Each run is one a character shorter and the character behind it, so a long text costs no more
+    for each character than a short one.
+    """
+    characters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
+    runs, found = characters, []
+    for n in range(2, max(GRAMS) + 1):
+        runs = F.zip_with(runs, F.slice(characters, n, F.size(characters)), lambda run, after: F.concat(run, after))
+        if n in GRAMS:
+            found.append(F.filter(runs, lambda run: run.isNotNull()))
+    return F.concat(*found)
 
 
 def url_grams(host: Column, path: Column) -> Column:
