@@ -88,8 +88,11 @@ def letter_model(documents: DataFrame) -> np.ndarray:
 
 
 def restore(token: str, letters: np.ndarray) -> str:
-    """The likeliest plain reading of a lower-case token; words it falls into are spaced."""
-    paths: dict[int, tuple[float, str]] = {0: (0.0, "")}
+    """The likeliest plain reading of a lower-case token; words it falls into are spaced.
+
+    A path is its chance and its last letters, which point to those before them.
+    """
+    paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
     before = ""
     for sign in token:
         options = [(letter, DISGUISED) for letter in LOOKS_LIKE.get(sign, "")]
@@ -101,23 +104,28 @@ def restore(token: str, letters: np.ndarray) -> str:
         if sign == before:
             options.append(("", REPEATED))
         before = sign
-        further: dict[int, tuple[float, str]] = {}
+        further: dict[int, tuple[float, tuple]] = {}
         for history, (chance, text) in paths.items():
             for letter, channel in options or [(" ", DISGUISED)]:
                 if not letter:
                     steps = [(history, chance + channel, text)]
                 elif letter == " ":
-                    steps = [(0, chance + channel + float(letters[history, 0]), text + " ")]
+                    steps = [(0, chance + channel + float(letters[history, 0]), (text, " "))]
                 else:
                     symbol = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    steps = [((history * SYMBOLS + symbol) % SYMBOLS**3, chance + channel + float(letters[history, symbol]), text + letter)]
+                    steps = [((history * SYMBOLS + symbol) % SYMBOLS**3, chance + channel + float(letters[history, symbol]), (text, letter))]
                     if history:
-                        steps.append((symbol, chance + channel + RUN_TOGETHER + float(letters[history, 0] + letters[0, symbol]), text + " " + letter))
+                        steps.append((symbol, chance + channel + RUN_TOGETHER + float(letters[history, 0] + letters[0, symbol]), (text, " " + letter)))
                 for to, value, reading in steps:
                     if to not in further or value > further[to][0]:
                         further[to] = (value, reading)
         paths = further
-    return max((chance + float(letters[history, 0]), text) for history, (chance, text) in paths.items())[1]
+    _, text = max(((chance + float(letters[history, 0]), text) for history, (chance, text) in paths.items()), key=lambda path: path[0])
+    reading = []
+    while text:
+        text, last = text
+        reading.append(last)
+    return "".join(reversed(reading))
 
 
 def cores(found: Words) -> tuple[np.ndarray, np.ndarray]:

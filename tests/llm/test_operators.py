@@ -149,6 +149,26 @@ def test_longest_rule_wins_and_odd_addresses_are_judged(spark):
     assert (rows[0].host, rows[0].path, rows[2].path, rows[5].host, rows[6].path) == ("www.example.com", "/en/x", "", "", "")
 
 
+def test_unseen_addresses_long_ones_included(spark):
+    # Addresses made up for the test; none is among those that the model learns from.
+    wanted = ["https://www.city-museum.example.org/en/history", "http://school-library.example.net/de/books", "https://bird-news.example.info/en/7"]
+    unwanted = ["https://mega-casino.example.com/en/bonus-slots", "http://viagra-pills.example.info/de/order", "https://xxx-adult-cams.example.org/fr/2"]
+    long = "https://example.org/é" + "ab/" * 100_000
+    pages = spark.createDataFrame(list(enumerate([*wanted, *unwanted, long])), "page_id long, url string")
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    rows = url_filter.judge_pages(pages, model).orderBy("page_id").collect()
+    assert [row.unwanted >= 0.5 for row in rows[:6]] == [False] * 3 + [True] * 3 and len(rows[6].path) == 300_002
+    assert url_filter.judge_pages(pages.limit(0), model).count() == 0
+    text = spark.range(1).select(url_filter.grams(F.lit("aé🙂")).alias("all")).first()["all"]
+    assert text == ["^aé", "aé🙂", "é🙂$", "^aé🙂", "aé🙂$", "^aé🙂$"]
+
+
+def test_a_very_long_disguised_word_is_restored():
+    letters = np.log(np.full((toxicity.SYMBOLS**3, toxicity.SYMBOLS), 1 / toxicity.SYMBOLS))
+    restored = toxicity.restore("z4" * 100_000, letters)
+    assert len(restored) == 200_000 and restored == "za" * 100_000
+
+
 def test_leaks_are_found_when_reworded(spark):
     rng = random.Random(11)
     items = [made_up(rng, 30) for _ in range(12)]
@@ -161,10 +181,11 @@ def test_leaks_are_found_when_reworded(spark):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
-def test_copies_are_found_in_a_large_benchmark(spark):
+def test_copies_and_reworded_items_are_found_in_a_large_benchmark(spark):
     rng = random.Random(13)
     items = [made_up(rng, 30) for _ in range(4000)]
-    texts = [" ".join([made_up(rng, 50), items[100 * i], made_up(rng, 50)]) for i in range(40)]
+    leaked = [" ".join(word for at, word in enumerate(items[100 * i].split()) if i % 2 or at % 7) for i in range(40)]
+    texts = [" ".join([made_up(rng, 50), item, made_up(rng, 50)]) for item in leaked]
     documents, benchmark = (spark.createDataFrame([*enumerate(rows)], f"{key} long, text string") for key, rows in (("doc_id", texts), ("item_id", items)))
     assert {(row.doc_id, row.item_id) for row in decontamination.find_leaks(documents, benchmark).collect()} == {(i, 100 * i) for i in range(40)}
 
