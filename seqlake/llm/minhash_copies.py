@@ -187,10 +187,18 @@ def link_copies(documents: DataFrame) -> DataFrame:
     apart = materialize(parts.join(mixed, "key"), "apart")
     brief, long = apart.where(F.col("length") <= LONG_LIST), apart.where(F.col("length") > LONG_LIST)
     x, y = brief.alias("x"), brief.alias("y")
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") < F.col("y.part"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") < F.col("y.part"))).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     crowded = materialize(long.select("id", "part").distinct().join(classes.select("id", "n"), "id"), "crowded")
-    second = confirmed(near(met.union(sharing_rare(crowded, documents)), classes), documents)
-    joined = components(first.union(second))
+    close = materialize(near(met.union(sharing_rare(crowded, documents)), classes), "near")
+
+    # First the nearest partner of each document, then every pair that is still apart.
+    both = close.union(close.select("b", "a", "apart"))
+    nearest = both.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    linked = first.union(confirmed(nearest, documents))
+    known = components(linked)
+    one, other = (known.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}")) for side in ("a", "b"))
+    rest = close.join(one, "a", "left").join(other, "b", "left").where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
+    joined = components(linked.union(confirmed(rest, documents)))
 
     found = sets.join(classes.select("set_key", "id"), "set_key", "left").join(joined, F.col("id") == F.col("node"), "left")
     component = F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("id")), "doc_id")
