@@ -153,12 +153,18 @@ def detect_changes(
     )
 
 
-def local_checksums(local_files: DataFrame, root: str = "staging") -> DataFrame:
-    """MD5 and BSD sum of every file of one root, keyed by ``local_path``."""
+def with_local_checksums(rows: DataFrame, local_files: DataFrame) -> DataFrame:
+    """``rows`` whose ``local_path`` is staged, with the file's checksum of their ``checksum_type``.
+
+    The block sum, which needs a step for every byte, is only taken of files that are compared by it.
+    """
+    by_sum = F.col("checksum_type") == "sum"
+    summed = rows.where(by_sum).select(F.col("local_path"), F.lit(True).alias("_summed")).distinct()
     content = F.coalesce("content", F.lit(b"").cast("binary"))
-    return local_files.where((F.col("root") == root) & ~F.col("is_dir")).select(
-        F.col("rel_path").alias("local_path"), F.md5(content).alias("_md5"), bsd_sum(content).alias("_sum"),
-    )
+    staged = local_files.where((F.col("root") == "staging") & ~F.col("is_dir")).select(F.col("rel_path").alias("local_path"), content.alias("_content"))
+    sums = staged.join(summed, "local_path", "left").select(
+        "local_path", F.md5("_content").alias("_md5"), bsd_sum(F.when(F.col("_summed"), F.col("_content"))).alias("_sum"))
+    return rows.join(sums, "local_path").withColumn("local_checksum", F.when(by_sum, F.col("_sum")).otherwise(F.col("_md5"))).drop("_md5", "_sum")
 
 
 VERIFY_COLUMNS = [*SPEC_KEY, "ordinal", "filename", "local_checksum", "remote_checksum", "status", "addendum",
@@ -170,9 +176,7 @@ def verify_files(changes: DataFrame, local_files: DataFrame) -> DataFrame:
 
     The fetched bytes are those of ``local_files`` at the file's local staging path.
     """
-    rows = changes.where(F.col("action") == "download").join(local_checksums(local_files), "local_path")
-    local = F.when(F.col("checksum_type") == "sum", F.col("_sum")).otherwise(F.col("_md5"))
-    return judge_downloads(rows.select("*", local.alias("local_checksum")))
+    return judge_downloads(with_local_checksums(changes.where(F.col("action") == "download"), local_files))
 
 
 def judge_downloads(rows: DataFrame) -> DataFrame:
@@ -235,14 +239,11 @@ def checksum_audit(checksums: DataFrame, local_files: DataFrame) -> DataFrame:
 
     Bytes are compared through digests computed before the join, never shipped whole.
     """
-    staged = local_checksums(local_files, "staging")
     staged_digest = local_files.where((F.col("root") == "staging") & ~F.col("is_dir")).select(
         F.col("rel_path").alias("local_path"), F.sha2(F.coalesce("content", F.lit(b"").cast("binary")), 256).alias("_sd"))
     published = local_files.where((F.col("root") == "published") & ~F.col("is_dir")).select(
         F.col("rel_path").alias("local_path"), F.sha2(F.coalesce("content", F.lit(b"").cast("binary")), 256).alias("_pd"))
-    rows = checksums.join(staged, "local_path").join(staged_digest, "local_path").join(published, "local_path", "left")
-    local = F.when(F.col("checksum_type") == "sum", F.col("_sum")).otherwise(F.col("_md5"))
-    rows = rows.select("*", local.alias("local_checksum"))
+    rows = with_local_checksums(checksums, local_files).join(staged_digest, "local_path").join(published, "local_path", "left")
     result = (
         F.when(F.col("remote_checksum").isNull(), "no_entry")
         .when(F.col("remote_checksum") == F.col("local_checksum"), "match")

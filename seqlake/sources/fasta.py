@@ -16,10 +16,10 @@ most ``chunk / line width + 1`` pieces. Record statistics are partial aggregatio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqlake.session import read_table
+from seqlake.session import materialize, read_table
 
 BLOCK_LINES = 4096
 DEFAULT_CHUNK = 10_000
@@ -88,51 +88,37 @@ def assign_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     )
 
 
-def record_headers(assigned: DataFrame) -> DataFrame:
-    """One row per record: path, record_line, seq_id, description."""
-    t = F.col("text")
-    description = F.regexp_replace(F.regexp_extract(t, r"^>\S*(.*)$", 1), r"^\s+|\s+$", "")
-    return assigned.where("is_header").select(
-        "path",
-        F.col("line_no").alias("record_line"),
-        F.regexp_extract(t, r"^>(\S*)", 1).alias("seq_id"),
-        F.when(description != "", description).alias("description"),
-    )
+def _header_parts(header: Column) -> tuple[Column, Column]:
+    """The name and the description, NULL without one, on a header line."""
+    description = F.regexp_replace(F.regexp_extract(header, r"^>\S*(.*)$", 1), r"^\s+|\s+$", "")
+    return F.regexp_extract(header, r"^>(\S*)", 1).alias("seq_id"), F.when(description != "", description).alias("description")
 
 
-def record_stats(assigned: DataFrame) -> DataFrame:
-    """Per record: length, N count, lower-case count and G/C count (a partial aggregation)."""
-    bases = assigned.where(~F.col("is_header") & F.col("record_line").isNotNull())
-    t = F.col("text")
+def _counted(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Length, N count, lower-case count and G/C count of all rows with equal ``keys``."""
 
-    def count_of(pattern: str):
-        return F.length(F.regexp_replace(t, pattern, ""))
+    def count_of(pattern: str) -> Column:
+        return F.coalesce(F.sum(F.length(F.regexp_replace("bases", pattern, ""))), F.lit(0)).cast("long")
 
-    per_line = bases.select(
-        "path",
-        "record_line",
-        F.col("length"),
-        count_of("[^Nn]").alias("n"),
-        count_of("[^a-z]").alias("lower"),
+    return rows.groupBy(*keys).agg(
+        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("length"),
+        count_of("[^Nn]").alias("n_bases"),
+        count_of("[^a-z]").alias("masked"),
         count_of("[^GCgc]").alias("gc"),
+        *more,
     )
-    stats = per_line.groupBy("path", "record_line").agg(
-        F.sum("length").alias("length"),
-        F.sum("n").alias("n_bases"),
-        F.sum("lower").alias("masked"),
-        F.sum("gc").alias("gc"),
+
+
+def record_stats(assigned: DataFrame) -> DataFrame:
+    """Per record: length, N count, lower-case count and G/C count (a partial aggregation)."""
+    rows = assigned.where(F.col("record_line").isNotNull()).select(
+        "path", "record_line", "length",
+        F.when(F.col("is_header"), F.col("text")).alias("header"),
+        F.when(~F.col("is_header"), F.col("text")).alias("bases"),
     )
-    headers = record_headers(assigned)
-    zero = F.lit(0).cast("long")
-    return headers.join(stats, ["path", "record_line"], "left").select(
-        "path",
-        "seq_id",
-        "record_line",
-        "description",
-        F.coalesce("length", zero).alias("length"),
-        F.coalesce("n_bases", zero).alias("n_bases"),
-        F.coalesce("masked", zero).alias("masked"),
-        F.coalesce("gc", zero).alias("gc"),
+    records = _counted(rows, ["path", "record_line"], F.max("header").alias("header"))
+    return records.select("*", *_header_parts(F.col("header"))).select(
+        "path", "seq_id", "record_line", "description", "length", "n_bases", "masked", "gc"
     )
 
 
@@ -140,39 +126,44 @@ def read_fasta_chunks(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     """Records as chunks: path, record_line, seq_id, description, offset, bases.
 
     ``offset`` is a multiple of ``chunk``; only a record's last chunk may be shorter, and a
-    record without bases gives one chunk with offset 0 and bases ''.
+    record without bases gives one chunk with offset 0 and bases ''. The chunks are saved in the
+    shared folder, so that whatever uses them several times reads the text lines once.
     """
-    assigned = assign_records(lines)
-    pieces_src = assigned.where(
-        ~F.col("is_header") & F.col("record_line").isNotNull() & (F.col("length") > 0)
-    )
+    assigned = assign_records(lines).where(F.col("record_line").isNotNull() & (F.col("is_header") | (F.col("length") > 0)))
     o = F.col("offset")
     end = o + F.col("length")
     c = F.lit(chunk).cast("long")
-    exploded = pieces_src.select(
-        "path", "record_line", "offset", "text", "length",
-        F.explode(F.sequence(F.floor(o / c), F.floor((end - 1) / c))).alias("chunk_no"),
+    # A header is an empty piece in front of its record's first chunk.
+    first = F.floor(o / c)
+    exploded = assigned.select(
+        "path", "record_line", "offset", "text", "length", "is_header",
+        F.explode(F.sequence(first, F.greatest(first, F.floor((end - 1) / c)))).alias("chunk_no"),
     )
     lo = F.greatest(F.col("chunk_no") * c, o)
     hi = F.least((F.col("chunk_no") + 1) * c, end)
+    piece = F.when(F.col("is_header"), "").otherwise(F.substring("text", (lo - o + 1).cast("int"), (hi - lo).cast("int")))
     pieces = exploded.select(
         "path",
         "record_line",
         "chunk_no",
-        F.struct(o.alias("at"), F.substring(F.col("text"), (lo - o + 1).cast("int"), (hi - lo).cast("int")).alias("piece")).alias("p"),
-    )
-    chunks = pieces.groupBy("path", "record_line", "chunk_no").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("p")), lambda x: x["piece"]), "").alias("bases")
-    ).select("path", "record_line", (F.col("chunk_no") * c).alias("offset"), "bases")
-    headers = record_headers(assigned)
-    empty = headers.join(chunks.select("path", "record_line").distinct(), ["path", "record_line"], "left_anti").select(
-        "path", "record_line", F.lit(0).cast("long").alias("offset"), F.lit("").alias("bases")
+        F.when(F.col("is_header"), F.col("text")).alias("header"),
+        F.struct(o.alias("at"), piece.alias("piece")).alias("p"),
     )
-    return headers.join(chunks.unionByName(empty), ["path", "record_line"]).select(
+    chunks = materialize(pieces.groupBy("path", "record_line", "chunk_no").agg(
+        F.max("header").alias("header"),
+        F.array_join(F.transform(F.array_sort(F.collect_list("p")), lambda x: x["piece"]), "").alias("bases"),
+    ).select("path", "record_line", (F.col("chunk_no") * c).alias("offset"), "header", "bases"), "fasta-chunks")
+    headers = chunks.where(F.col("header").isNotNull()).select("path", "record_line", *_header_parts(F.col("header")))
+    return headers.join(chunks, ["path", "record_line"]).select(
         "path", "record_line", "seq_id", "description", "offset", "bases"
     )
 
 
+def chunk_stats(chunks: DataFrame) -> DataFrame:
+    """The rows of ``record_stats`` from a record's chunks instead of its lines."""
+    return _counted(chunks.withColumn("length", F.length("bases").cast("long")), ["path", "seq_id", "record_line", "description"])
+
+
 def read_fasta(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """FASTA records as (path, seq_id, description, offset, bases) chunks."""
     return read_fasta_chunks(lines, chunk).drop("record_line")

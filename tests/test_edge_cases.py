@@ -1,17 +1,22 @@
 """Hand-written cases at the edges of what the tables hold."""
 
+import gzip
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from seqlake.functions.text import capitalize_first, is_integer_text, strip_trailing_cr
+from seqlake.operators import lineage
 from seqlake.operators.lineage import reachable_pairs
 from seqlake.operators.mirror import register_species
 from seqlake.operators.sequences import transcript_sequences
 from seqlake.operators.state import unfinished_downloads
+from seqlake.session import materialize
 from seqlake.sources.control import read_alias_volumes
 from seqlake.sources.fasta import assign_records, read_fasta_chunks, record_stats
 from seqlake.sources.gtf import read_gtf
+from seqlake.sources.text_files import write_text_files
 from tests.conftest import lines_frame
 
 
@@ -61,3 +66,29 @@ def test_reachability_of_a_diamond_a_chain_and_a_cycle(spark):
     found = {(r["name"], r.a, r.b): r.distance for r in reachable_pairs(edges, "test").collect()}
     assert found["d", "a", "e"] == 2 and found["l", "0", "7"] == 7
     assert found["r", "x", "x"] == found["r", "y", "y"] == 2 and len(found) == 5 + 4 + 28
+
+
+def test_a_long_chain_takes_a_round_for_each_doubling(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(lineage, "materialize", lambda rows, label: rounds.append(label) or materialize(rows, label))
+    edges = spark.range(300).selectExpr("'s' AS source", "'n' AS name", "'' AS secondary_id", "id AS a", "id + 1 AS b")
+    found = reachable_pairs(edges, "chain")
+    assert found.count() == 300 * 301 // 2 and found.where("distance != b - a").isEmpty()
+    assert len(rounds) <= 11
+
+
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_a_file_written_in_parts_equals_one_written_whole(spark, tmp_path, compression):
+    text = [f"line {i}" * (i % 5) for i in range(500)]
+    rows = [("a/long.txt", i, line) for i, line in enumerate(text)] + [("empty.txt", 0, None), ("short.txt", 7, "é")]
+    lines = spark.createDataFrame(rows, "file string, line_no long, line string").repartition(5)
+    summary = write_text_files(lines, f"{tmp_path}/out", ["line_no"], ["#head"], compression=compression, numbered="line_no", part_lines=30)
+    opened = gzip.open if compression else open
+    expected = {"a/long.txt": text, "empty.txt": [], "short.txt": ["é"]}
+    for row in summary.collect():
+        data = opened(f"{tmp_path}/out/{row.file}", "rb").read()
+        assert data == "".join(f"{line}\n" for line in ["#head", *expected.pop(row.file)]).encode()
+        assert (row.bytes, row.lines) == (len(data), data.count(b"\n"))
+    assert not expected and sorted(p.name for p in tmp_path.iterdir()) == ["out", "out.summary"]
+    write_text_files(lines, f"{tmp_path}/bare", ["line_no"])
+    assert (tmp_path / "bare/a/long.txt").read_text() == "".join(f"{line}\n" for line in text)
