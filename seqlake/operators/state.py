@@ -7,7 +7,7 @@ all events and still reduces map-side).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqlake.operators.catalogue import FILE_ROW_KEY, SPEC_KEY, CatalogueInputs
@@ -313,6 +313,31 @@ class StateInputs(CatalogueInputs):
         return self._saved(f"verified-{force}", lambda: verify_files(self.changes(force), self.local_files))
 
 
+def file_version_history(events: DataFrame) -> DataFrame:
+    """Each version of every file, with the time from which and until which it was in place.
+
+    A version is a run of finished downloads with one checksum. Repeated and late writes of an event
+    change nothing; of several downloads at one time the last written counts. ``valid_to`` is NULL
+    for the current version, and ``last_confirmed`` is when its checksum was last seen.
+    """
+    key = ["source", "primary_id", "secondary_id", "type", "filename"]
+    ended = compact_file_events(events).where((F.col("status") == "download_ended") & (F.col("checksum") != "")).select(
+        *[F.coalesce(c, F.lit("")).alias(c) if c == "secondary_id" else c for c in key], "timestamp", "id", "checksum")
+    at_once = ended.groupBy(*key, "timestamp").agg(F.max_by("checksum", "id").alias("checksum"))
+    in_time = Window.partitionBy(*key).orderBy("timestamp")
+    starts = ~F.col("checksum").eqNullSafe(F.lag("checksum").over(in_time))
+    numbered = at_once.withColumn("starts", starts).withColumn("version", F.sum(F.col("starts").cast("int")).over(in_time).cast("int"))
+    versions = numbered.groupBy(*key, "version").agg(
+        F.first("checksum").alias("checksum"), F.min("timestamp").alias("valid_from"), F.max("timestamp").alias("last_confirmed"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("version"))
+    return versions.select(*key, "version", "checksum", "valid_from", valid_to.alias("valid_to"), "last_confirmed")
+
+
+def version_history_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every file in ``file_events``."""
+    return file_version_history(read_table(spark, folder, "file_events"))
+
+
 def latest_file_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Newest ``download_ended`` event of every file in ``file_events``."""
     return latest_file_state(read_table(spark, folder, "file_events")).drop("status")
@@ -435,3 +460,30 @@ SELECT n.source, n.primary_id, n.sid AS secondary_id, n.type, n.filename, n.time
           AND e.filename = n.filename AND e.status = 'download_ended' AND e.timestamp < n.timestamp) AS last_ended
 FROM newest n
 """
+
+# Reference SQL (DuckDB) for the versions of every file.
+FILE_VERSION_HISTORY_SQL = r"""
+WITH c AS (
+  SELECT min(id) AS id, filename, primary_id, secondary_id, source, type, status, timestamp, remote_timestring,
+         checksum, addendum
+  FROM file_events GROUP BY ALL
+), e AS (
+  SELECT source, primary_id, coalesce(secondary_id, '') AS secondary_id, type, filename, timestamp,
+         arg_max(checksum, id) AS checksum
+  FROM c WHERE status = 'download_ended' AND checksum <> '' GROUP BY ALL
+), s AS (
+  SELECT *, checksum IS DISTINCT FROM lag(checksum) OVER f AS starts FROM e
+  WINDOW f AS (PARTITION BY source, primary_id, secondary_id, type, filename ORDER BY timestamp)
+), v AS (
+  SELECT *, sum(starts::INT) OVER f AS version FROM s
+  WINDOW f AS (PARTITION BY source, primary_id, secondary_id, type, filename ORDER BY timestamp)
+), g AS (
+  SELECT source, primary_id, secondary_id, type, filename, version::INT AS version, any_value(checksum) AS checksum,
+         min(timestamp) AS valid_from, max(timestamp) AS last_confirmed
+  FROM v GROUP BY ALL
+)
+SELECT source, primary_id, secondary_id, type, filename, version, checksum, valid_from,
+       lead(valid_from) OVER (PARTITION BY source, primary_id, secondary_id, type, filename ORDER BY version) AS valid_to,
+       last_confirmed
+FROM g
+"""

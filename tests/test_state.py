@@ -8,7 +8,18 @@ from hashlib import md5
 
 from pyspark.sql import functions as F
 
-from seqlake.operators.state import append_events, collection_outcomes, copied_log, detect_changes, touch_events, verify_files
+from seqlake.operators.state import (
+    FILE_VERSION_HISTORY_SQL,
+    append_events,
+    collection_outcomes,
+    copied_log,
+    detect_changes,
+    file_version_history,
+    touch_events,
+    verify_files,
+    version_history_from_tables,
+)
+from tests.oracle import assert_matches_sql
 
 KEY = "source string, name string, secondary_id string"
 EVENT = "id long, filename string, primary_id string, secondary_id string, source string, type string, status string, timestamp timestamp, remote_timestring string, checksum string, addendum string"
@@ -81,3 +92,12 @@ def test_events_are_logged_once(spark):
     assert (row.id > 7, row.filename, row.remote_timestring, row.checksum, row.addendum) == (True, "same_sum", "t2", GOOD, "timestring_updated")
     assert append_events(new, log).count() == 0
     assert spark.read.parquet(log).count() == len(EVENTS) + 1
+
+
+def test_versions_of_a_file(spark, small):
+    assert_matches_sql(version_history_from_tables(spark, small), small, FILE_VERSION_HISTORY_SQL)
+    events = [(1, 1, "a"), (2, 2, "a"), (3, 3, "b"), (4, 3, "c"), (5, 5, "a"), (6, 4, "c"), (7, 1, "a"), (8, 6, None), (9, 7, "")]
+    rows = [("f", "p", None, "s", "t", "download_ended", i, datetime(2024, 1, day), "r", checksum, None) for i, day, checksum in events]
+    log = spark.createDataFrame(rows, "filename string, primary_id string, secondary_id string, source string, type string, status string, id long, timestamp timestamp, remote_timestring string, checksum string, addendum string")
+    found = sorted((r.version, r.checksum, r.valid_from.day, r.valid_to and r.valid_to.day, r.last_confirmed.day) for r in file_version_history(log).collect())
+    assert found == [(1, "a", 1, 3, 2), (2, "c", 3, 5, 4), (3, "a", 5, None, 5)]
