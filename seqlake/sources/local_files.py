@@ -103,6 +103,20 @@ def publish_diff(local_files: DataFrame) -> DataFrame:
     )
 
 
+def staged_copies(paths: DataFrame, local_files: DataFrame) -> DataFrame:
+    """The ``paths`` rows whose file is staged, with its place in the tree (``rel_path``).
+
+    A quarterly collection's files are looked for in the latest quarter that it has staged.
+    """
+    staged = local_files.where((F.col("root") == "staging") & ~F.col("is_dir")).select("rel_path")
+    part = F.split("rel_path", "/")
+    quarters = staged.where(F.col("rel_path").rlike("^[^/]+/[^/]+/[0-9]{4}-[1-4]/")).groupBy(
+        F.get(part, 0).alias("source"), F.get(part, 1).alias("name")).agg(F.max(F.get(part, 2)).alias("_quarter"))
+    in_quarter = F.concat_ws("/", "source", "name", "_quarter", "filename")
+    place = F.when(F.col("layout") == "quarterly", in_quarter).otherwise(F.col("local_path"))
+    return paths.join(quarters, ["source", "name"], "left").withColumn("rel_path", place).drop("_quarter").join(staged.distinct(), "rel_path")
+
+
 def checksums_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """MD5 and BSD sum of every file in ``local_files``."""
     return checksum_files(read_table(spark, folder, "local_files"))
