@@ -72,7 +72,8 @@ def classify_files(local_files: DataFrame) -> DataFrame:
     )
 
 
-def _ignored_when_new(rel_path: Column) -> Column:
+def ignored_when_new(rel_path: Column) -> Column:
+    """Whether a file's name keeps it from being published: hidden, temporary or compressed."""
     name = base_name(rel_path)
     return name.startswith(".") | name.contains("~") | name.contains(".gz")
 
@@ -93,7 +94,7 @@ def publish_diff(local_files: DataFrame) -> DataFrame:
 
     joined = side("staging", "s").join(side("published", "p"), "rel_path", "left")
     absent = F.col("p_is_dir").isNull()
-    new = absent & (F.col("s_is_dir") | ~_ignored_when_new(F.col("rel_path")))
+    new = absent & (F.col("s_is_dir") | ~ignored_when_new(F.col("rel_path")))
     differs = ~F.col("s_is_dir") & ~absent & (
         ~F.col("s_size").eqNullSafe(F.col("p_size")) | ~F.col("s_digest").eqNullSafe(F.col("p_digest"))
     )
