@@ -188,7 +188,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without those linked, directly or not, to one with a smaller doc_id."""
+    """The documents without those linked, directly or not, to one with a smaller doc_id.
+
+    The id tells documents apart: rows that share one stay or go together, and rows without one stay.
+    """
     found = link_documents(documents)
     repeated = found.where("component_id < doc_id").select(F.col("doc_id").alias("_repeated")).distinct()
     return documents.join(repeated, documents["doc_id"] == repeated["_repeated"], "left_anti")
