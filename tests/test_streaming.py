@@ -35,3 +35,15 @@ def test_collection_status(spark, folder):
     write_table(made_up_events(spark, status.alias("status"), F.lit(None).cast("string").alias("addendum")), folder, "collection_events")
     found = rows(jobs.stream_collection_status_from_tables(spark, folder))
     assert len(found) == 4 and found == rows(state.latest_collection_status_from_tables(spark, folder))
+
+
+def test_file_state(spark, folder):
+    status = F.when(F.col("id") % 3 == 0, "download_ended").otherwise("touch")
+    events = made_up_events(spark, F.lit("a.fa").alias("filename"), status.alias("status"), F.col("id").cast("string").alias("checksum"))
+    write_table(events, folder, "file_events")
+    found = {row.primary_id: (row.last_status, row.last_checksum) for row in jobs.stream_file_state_from_tables(spark, folder).collect()}
+    expected = {}
+    for event in sorted(events.collect(), key=lambda event: (event.timestamp, event.id)):
+        checksum = event.checksum if event.status == "download_ended" else expected.get(event.primary_id, (None, None))[1]
+        expected[event.primary_id] = event.status, checksum
+    assert found == expected
