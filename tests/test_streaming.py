@@ -47,3 +47,13 @@ def test_file_state(spark, folder):
         checksum = event.checksum if event.status == "download_ended" else expected.get(event.primary_id, (None, None))[1]
         expected[event.primary_id] = event.status, checksum
     assert found == expected
+
+
+def test_listing_changes(spark, folder):
+    listing = spark.range(12).select(
+        F.col("id").alias("listing_id"), F.lit("ucsc").alias("source"), F.lit("/pub").alias("parent"), F.concat(F.lit("f"), F.col("id") % 2).alias("name"),
+        F.timestamp_seconds("id").alias("listed_at"), F.floor(F.col("id") / 6).cast("string").alias("remote_timestring"),
+    )
+    write_table(listing.union(listing), folder, "listing")
+    found = jobs.stream_listing_changes_from_tables(spark, folder).select("name", F.unix_timestamp("listed_at"), "previous", "kind")
+    assert sorted(map(tuple, found.collect())) == [("f0", 0, None, "new"), ("f0", 6, "0", "changed"), ("f1", 1, None, "new"), ("f1", 7, "0", "changed")]
