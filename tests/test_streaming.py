@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seqlake.operators import state
+from seqlake.operators import state, variants
 from seqlake.streaming import jobs
+from tests.conftest import lines_frame
+from tests.test_variants import GOLDEN
 
 
 @pytest.fixture
@@ -57,3 +59,9 @@ def test_listing_changes(spark, folder):
     write_table(listing.union(listing), folder, "listing")
     found = jobs.stream_listing_changes_from_tables(spark, folder).select("name", F.unix_timestamp("listed_at"), "previous", "kind")
     assert sorted(map(tuple, found.collect())) == [("f0", 0, None, "new"), ("f0", 6, "0", "changed"), ("f1", 1, None, "new"), ("f1", 7, "0", "changed")]
+
+
+def test_variant_conversion(spark, folder):
+    write_table(lines_frame(spark, "s/snp1.txt", [*GOLDEN, "not a variant"]), folder, "dbsnp_lines")
+    found = rows(jobs.stream_dbsnp_to_vcf_from_tables(spark, folder))
+    assert len(found) == 3 and found == rows(variants.vcf_records_from_tables(spark, folder))
