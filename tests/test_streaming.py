@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqlake.operators import state, variants
+from seqlake.sources import control
 from seqlake.streaming import jobs
 from tests.conftest import lines_frame
 from tests.test_variants import GOLDEN
@@ -65,3 +66,13 @@ def test_variant_conversion(spark, folder):
     write_table(lines_frame(spark, "s/snp1.txt", [*GOLDEN, "not a variant"]), folder, "dbsnp_lines")
     found = rows(jobs.stream_dbsnp_to_vcf_from_tables(spark, folder))
     assert len(found) == 3 and found == rows(variants.vcf_records_from_tables(spark, folder))
+
+
+def test_log_alerts(spark, folder):
+    lines = spark.range(30).select(
+        F.col("id").alias("line_id"), F.lit("/logs/run.log").alias("path"), (F.col("id") + 1).cast("int").alias("line_no"),
+        F.when(F.col("id") % 5 == 0, "made-up Error").otherwise("done").alias("line"),
+    )
+    write_table(lines, folder, "control_lines")
+    found = rows(jobs.stream_log_alerts_from_tables(spark, folder))
+    assert len(found) == 6 and found == rows(control.log_errors_from_tables(spark, folder))
