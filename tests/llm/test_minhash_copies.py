@@ -78,3 +78,12 @@ def test_signatures_agree_as_often_as_sets_do():
         agree.append((one == other).sum())
     assert abs(np.mean(agree) / minhash_copies.PLACES - 0.8) < 0.01
     assert abs(np.std(agree) - 2.77) < 0.4  # as of independent hash functions
+
+
+def test_signatures_are_not_sent_whole_to_every_task(spark, tmp_path):
+    signature = F.sequence(F.lit(1), F.lit(minhash_copies.PLACES)).alias("signature")
+    spark.range(100).select("id", signature).write.parquet(f"{tmp_path}/classes")
+    pairs = spark.range(99).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    close = minhash_copies.near(pairs, spark.read.parquet(f"{tmp_path}/classes"))
+    assert close.count() == 99
+    assert "Broadcast" not in close._jdf.queryExecution().executedPlan().toString()
