@@ -58,3 +58,9 @@ def lines_frame(spark, path: str, lines: list[str]):
     """A lines table for one made-up file: (line_id, path, line_no, line)."""
     rows = [(i + 1, path, i + 1, text) for i, text in enumerate(lines)]
     return spark.createDataFrame(rows, "line_id bigint, path string, line_no int, line string")
+
+
+def aggregations(df) -> list[str]:
+    """The aggregations in Spark's optimised plan of ``df``, with what they compute."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [step for step in plan.splitlines() if "Aggregate" in step]
