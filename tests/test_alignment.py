@@ -49,6 +49,17 @@ def test_equal_to_comparing_every_place(spark, chunk):
     assert {i: sorted(x) if x != nowhere else x for i, x in found.items()} == {i: places_by_force(read, records, 3) or nowhere for i, read in reads.items()}
 
 
+def test_few_anchors_stand_for_a_genome():
+    rng = random.Random(5)
+    genome = "".join(rng.choices("ACGT", k=20_000)).encode()
+    _, places, values = alignment.anchors_of([genome, b"N" * 30], 25, 18)
+    assert len(places) < len(genome) / 4
+    known = set(zip(places.tolist(), values.tolist()))
+    for at in range(0, len(genome) - 25, 97):
+        _, (place,), (value,) = alignment.anchors_of([genome[at : at + 25]], 25, 18)
+        assert (at + place, value) in known
+
+
 def test_without_reads_or_genome(spark):
     reads = spark.createDataFrame([(1, "g", "ACGT" * 5)], "read_id int, genome string, bases string")
     lines = lines_frame(spark, "h/a.fa", [">s", "ACGT" * 5])
