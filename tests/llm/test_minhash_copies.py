@@ -82,8 +82,33 @@ def test_signatures_agree_as_often_as_sets_do():
 
 def test_signatures_are_not_sent_whole_to_every_task(spark, tmp_path):
     signature = F.sequence(F.lit(1), F.lit(minhash_copies.PLACES)).alias("signature")
-    spark.range(100).select("id", signature).write.parquet(f"{tmp_path}/classes")
+    parity = F.array_repeat(F.lit(0).cast("long"), minhash_copies.PARITY // 64).alias("parity")
+    spark.range(100).select("id", signature, F.lit(9).alias("n"), parity).write.parquet(f"{tmp_path}/classes")
     pairs = spark.range(99).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     close = minhash_copies.near(pairs, spark.read.parquet(f"{tmp_path}/classes"))
     assert close.count() == 99
     assert "Broadcast" not in close._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_just_below_the_least_similarity_are_not_compared(spark):
+    rng = random.Random(11)
+    base = made_up(rng, 150)
+    family = []
+    for _ in range(60):  # made-up texts that share about 70 % of their word pairs with each other
+        copy = list(base)
+        for place in rng.sample(range(0, 150, 2), 7):
+            copy[place] = made_up(rng, 1)[0] + "x"
+        family.append(" ".join(copy))
+    table = spark.createDataFrame(list(enumerate(family)), "doc_id long, text string")
+    classes = minhash_copies.signed(table).select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "signature", "parity").localCheckpoint()
+    pairs = classes.select(F.col("id").alias("a")).join(classes.select(F.col("id").alias("b"))).where("a < b")
+    assert minhash_copies.near(pairs, classes).count() < pairs.count() / 10
+
+
+def test_a_parity_sketch_never_rules_out_similar_sets():
+    rng = np.random.default_rng(9)
+    for size in (9, 90, 900, 9000):  # 8 of 10 word pairs are in both sets
+        values = rng.integers(0, 1 << 63, size // 9 * 10).astype(np.uint64)
+        one, other = values[: size // 9 * 9], values[size // 9 :]
+        odd = np.bitwise_count((minhash_copies.parity(one) ^ minhash_copies.parity(other)).view(np.uint64)).sum()
+        assert minhash_copies.may_be_similar(int(odd), len(one) + len(other))
